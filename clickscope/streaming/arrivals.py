@@ -1,0 +1,81 @@
+"""Arrival watermarks for a live log.
+
+Windowed streams decide lateness per row: a row counts toward a window only if
+the window ends above the row's watermark, the greatest event time among
+earlier arrivals minus the allowed delay. Spark's own watermark moves once per
+micro-batch; this stage refines it to every arrival. Each micro-batch is stamped
+with ``prior_max_ms`` (the block-parallel prefix maximum of
+``clickscope.operators.watermark``, seeded with the maximum of all committed
+batches) and ``wm_ms``, and appended to an *arrivals* table that the windowed
+queries read as a stream.
+
+A copy of an earlier arrival (the same offset, delivered again in a later
+micro-batch) takes the stamp of its original, so copies are treated alike.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clickscope.operators.watermark import with_prior_max
+from clickscope.streaming.committed import CommittedOutput
+
+
+def _max_present(*values):
+    present = [v for v in values if v is not None]
+    return max(present) if present else None
+
+
+def stamp_batch(spark: SparkSession, batch: DataFrame, out: CommittedOutput, batch_id: int,
+                order_col: str, delay_ms: int) -> None:
+    """Stamp one micro-batch (with ``ts_ms``) and commit it to ``out``."""
+    if out.is_committed(spark, batch_id):
+        return
+    seen = (out.commits(spark).where(F.col("batch_id") < batch_id)
+            .agg(F.max("max_ts_ms").alias("ts"), F.max("max_order").alias("order")).first())
+    seed_ts, seed_order = (seen["ts"], seen["order"]) if seen else (None, None)
+    timed = batch.where(F.col("ts_ms").isNotNull() & F.col(order_col).isNotNull())
+    if seed_order is None:
+        fresh, copies = timed, None
+    else:
+        fresh = timed.where(F.col(order_col) > F.lit(seed_order))
+        copies = timed.where(F.col(order_col) <= F.lit(seed_order))
+    stamped = with_prior_max(fresh, order_col, "ts_ms", seed_max_ms=seed_ts)
+    if copies is not None:
+        low = copies.agg(F.min(order_col)).first()[0]
+        if low is not None:
+            originals = (out.read(spark).where(F.col(order_col) >= F.lit(low))
+                         .select(order_col, F.col("prior_max_ms").alias("_orig")).dropDuplicates([order_col]))
+            copies = (copies.join(originals, order_col, "left")
+                      .withColumn("prior_max_ms", F.coalesce("_orig", F.lit(seed_ts).cast("long")))
+                      .drop("_orig"))
+            stamped = stamped.unionByName(copies)
+    stamped = stamped.withColumn("wm_ms", F.col("prior_max_ms") - F.lit(delay_ms))
+    top = timed.agg(F.max("ts_ms").alias("ts"), F.max(order_col).alias("order")).first()
+    max_ts = _max_present(seed_ts, top["ts"])
+    max_order = _max_present(seed_order, top["order"])
+    out.write(spark, batch_id, stamped, max_ts_ms=max_ts, max_order=max_order)
+
+
+def start_arrivals(spark: SparkSession, source: DataFrame, out: CommittedOutput, checkpoint: str,
+                   order_col: str, delay_ms: int, available_now: bool = True) -> StreamingQuery:
+    """Start the stamping query over a stream that already carries ``ts_ms``."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            stamp_batch(spark, batch, out, batch_id, order_col, delay_ms)
+        finally:
+            batch.unpersist()
+
+    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def arrivals_stream(spark: SparkSession, out: CommittedOutput, schema) -> DataFrame:
+    """The stamped arrivals as a file stream, in commit order."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
+            .parquet(out.batch_glob()))
