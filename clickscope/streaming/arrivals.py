@@ -76,6 +76,11 @@ def start_arrivals(spark: SparkSession, source: DataFrame, out: CommittedOutput,
 
 
 def arrivals_stream(spark: SparkSession, out: CommittedOutput, schema) -> DataFrame:
-    """The stamped arrivals as a file stream, in commit order."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
-            .parquet(out.batch_glob()))
+    """The stamped arrivals as a file stream.
+
+    Each trigger takes every stamped file available, with no cap per trigger:
+    files of one arrival batch are written in parallel and may share a
+    modification time, so a cap could split a batch out of arrival order and
+    let Spark's own watermark overtake rows the stamps keep.
+    """
+    return spark.readStream.schema(schema).parquet(out.batch_glob())

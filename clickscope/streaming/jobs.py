@@ -12,9 +12,10 @@ aggregation (``withWatermark`` + ``window``, append mode) over the stamped rows
 that keeps a row in a window only while the window's end is above the row's
 watermark. Spark emits each window once, when its own watermark passes the end;
 the per-window results (ranking, distinct counts) are computed on those closed
-windows in ``foreachBatch``. When the available input is processed, the input
-ends: windows still open are computed from the stamped rows by the same batch
-operators and emitted.
+windows in ``foreachBatch``. With ``end_of_input`` (the default) the
+available input is the whole input: once it is processed, windows still open are
+computed from the stamped rows by the same batch operators and emitted. Leave it
+off for a run that a later run will continue.
 
 Risk alerts need no window: an ``applyInPandasWithState`` function keeps one
 count per user and UTC day, alerts in the micro-batch where the threshold is
@@ -154,7 +155,8 @@ def _start_each_batch(df: DataFrame, checkpoint: str, handler) -> StreamingQuery
 
 def _sliding_job(spark: SparkSession, source_dir: str, folder: JobFolder, table: str, order_col: str,
                  key: str, keep: Column, delay_ms: int, n: int | None, feed: bool,
-                 max_files_per_trigger: int | None) -> tuple[CommittedOutput, CommittedOutput]:
+                 max_files_per_trigger: int | None,
+                 end_of_input: bool) -> tuple[CommittedOutput, CommittedOutput]:
     """Sliding-window counts (and, with ``n``, their per-window top ``n``) of a stream."""
     arrivals = _run_stamping(spark, folder, source_dir, table, order_col, delay_ms, max_files_per_trigger)
     result = folder.output("result")
@@ -178,6 +180,8 @@ def _sliding_job(spark: SparkSession, source_dir: str, folder: JobFolder, table:
     stamped = arrivals_stream(spark, arrivals, _stamped_schema(table))
     windowed = _open_window_counts(stamped, [key], keep, SIZE_MS, SLIDE_MS, delay_ms)
     query = await_done(_start_each_batch(windowed, folder.checkpoint("windows"), handle))
+    if not end_of_input:
+        return result, feed_out
 
     # End of input: windows still open in the query's state.
     emitted_to = last_watermark_ms(query)
@@ -194,40 +198,44 @@ def _latest_path(spark: SparkSession, out: CommittedOutput, batch_id: int) -> st
 
 
 def stream_sliding_item_views(spark: SparkSession, data_dir: str, delay_ms: int = HOT_ITEMS_DELAY_MS,
-                              root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                              root: str | None = None, max_files_per_trigger: int | None = None,
+                              end_of_input: bool = True) -> DataFrame:
     """Streaming page views per item and sliding hour over ``user_behavior`` files in ``data_dir``."""
     folder = job_folder(spark, "stream_sliding_item_views", root)
     keep = (F.col("behavior") == "pv") & F.col("item_id").isNotNull()
     result, _ = _sliding_job(spark, data_dir, folder, "user_behavior", "log_offset", "item_id", keep,
-                             delay_ms, None, False, max_files_per_trigger)
+                             delay_ms, None, False, max_files_per_trigger, end_of_input)
     return result.read(spark, "item_id string, window_start_ms long, window_end_ms long, views long")
 
 
 def stream_hot_items(spark: SparkSession, data_dir: str, n: int = 5, delay_ms: int = HOT_ITEMS_DELAY_MS,
-                     root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                     root: str | None = None, max_files_per_trigger: int | None = None,
+                     end_of_input: bool = True) -> DataFrame:
     """Streaming trending-items leaderboard; each closed window is ranked once and fed as text."""
     folder = job_folder(spark, "stream_hot_items", root)
     keep = (F.col("behavior") == "pv") & F.col("item_id").isNotNull()
     result, _ = _sliding_job(spark, data_dir, folder, "user_behavior", "log_offset", "item_id", keep,
-                             delay_ms, n, True, max_files_per_trigger)
+                             delay_ms, n, True, max_files_per_trigger, end_of_input)
     ranked = result.read(spark, "window_start_ms long, window_end_ms long, rnk long, item_id string, views long")
     return ranked.select("window_end_ms", "rnk", "item_id", "views")
 
 
 def stream_hot_pages(spark: SparkSession, data_dir: str, n: int = 5, delay_ms: int = HOT_ITEMS_DELAY_MS,
-                     root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                     root: str | None = None, max_files_per_trigger: int | None = None,
+                     end_of_input: bool = True) -> DataFrame:
     """Streaming top URLs of every sliding hour over ``page_requests`` files in ``data_dir``."""
     folder = job_folder(spark, "stream_hot_pages", root)
     keep = F.col("url").isNotNull()
     result, _ = _sliding_job(spark, data_dir, folder, "page_requests", "request_id", "url", keep,
-                             delay_ms, n, False, max_files_per_trigger)
+                             delay_ms, n, False, max_files_per_trigger, end_of_input)
     return result.read(spark, "window_start_ms long, window_end_ms long, rnk long, url string, views long")
 
 
 # ---------------------------------------------------------------- tumbling windows
 
 def stream_active_users(spark: SparkSession, data_dir: str, delay_ms: int = ACTIVE_USERS_DELAY_MS,
-                        root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        root: str | None = None, max_files_per_trigger: int | None = None,
+                        end_of_input: bool = True) -> DataFrame:
     """Streaming exact distinct page-viewing users per UTC hour, each hour emitted once.
 
     The windowed stage keeps one row per (hour, user) in state; the closed
@@ -255,6 +263,8 @@ def stream_active_users(spark: SparkSession, data_dir: str, delay_ms: int = ACTI
     stamped = arrivals_stream(spark, arrivals, _stamped_schema("user_behavior"))
     pairs = _open_window_counts(stamped, ["user_id"], keep, t.HOUR_MS, t.HOUR_MS, delay_ms)
     query = await_done(_start_each_batch(pairs, folder.checkpoint("windows"), handle))
+    if not end_of_input:
+        return result.read(spark, "window_start_ms long, window_end_ms long, active_users long")
 
     emitted_to = last_watermark_ms(query)
     rows = (arrivals.read(spark, _stamped_schema("user_behavior")).where(keep)
@@ -269,7 +279,7 @@ def stream_active_users(spark: SparkSession, data_dir: str, delay_ms: int = ACTI
 
 
 def _daily_job(spark: SparkSession, data_dir: str, folder: JobFolder, delay_ms: int,
-               max_files_per_trigger: int | None) -> CommittedOutput:
+               max_files_per_trigger: int | None, end_of_input: bool) -> CommittedOutput:
     arrivals = _run_stamping(spark, folder, data_dir, "user_behavior", "log_offset", delay_ms,
                              max_files_per_trigger)
     result = folder.output("daily")
@@ -291,6 +301,8 @@ def _daily_job(spark: SparkSession, data_dir: str, folder: JobFolder, delay_ms:
     stamped = arrivals_stream(spark, arrivals, _stamped_schema("user_behavior"))
     counts = _open_window_counts(stamped, ["user_id"], keep, t.DAY_MS, t.DAY_MS, delay_ms)
     query = await_done(_start_each_batch(counts, folder.checkpoint("days"), handle))
+    if not end_of_input:
+        return result
 
     emitted_to = last_watermark_ms(query)
     rows = (arrivals.read(spark, _stamped_schema("user_behavior")).where(keep)
@@ -304,13 +316,14 @@ def _daily_job(spark: SparkSession, data_dir: str, folder: JobFolder, delay_ms:
 
 
 def stream_daily_user_activity(spark: SparkSession, data_dir: str, delay_ms: int = DAILY_DELAY_MS,
-                               root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                               root: str | None = None, max_files_per_trigger: int | None = None,
+                               end_of_input: bool = True) -> DataFrame:
     """Streaming per-user daily event counts, each user-day emitted once after its midnight.
 
     Also appends the ``user,count`` lines to a text output partitioned by day.
     """
     folder = job_folder(spark, "stream_daily_user_activity", root)
-    result = _daily_job(spark, data_dir, folder, delay_ms, max_files_per_trigger)
+    result = _daily_job(spark, data_dir, folder, delay_ms, max_files_per_trigger, end_of_input)
     return result.read(spark, "user_id string, day_end_ms long, event_count long")
 
 
@@ -385,11 +398,12 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str, threshold: int = DEFA
 
 def stream_risk_and_daily_report(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD,
                                  delay_ms: int = DAILY_DELAY_MS, root: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None,
+                                 end_of_input: bool = True) -> DataFrame:
     """One event stream, two queries with their own checkpoints: immediate alerts and the daily report."""
     folder = job_folder(spark, "stream_risk_and_daily_report", root)
     alerts = _alerts_job(spark, data_dir, folder, threshold, sinks.ALERT_LABEL, max_files_per_trigger)
-    daily = _daily_job(spark, data_dir, folder, delay_ms, max_files_per_trigger)
+    daily = _daily_job(spark, data_dir, folder, delay_ms, max_files_per_trigger, end_of_input)
     return (alerts.read(spark, ALERT_SCHEMA)
             .select(F.lit("alert").alias("kind"), "user_id", F.col("ts_ms").alias("time_ms"), "event_count")
             .unionByName(daily.read(spark, "user_id string, day_end_ms long, event_count long")
