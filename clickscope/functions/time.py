@@ -67,8 +67,7 @@ def sliding_window_ends(ts_ms: str | Column, size_ms: int, slide_ms: int) -> Col
     if size_ms <= 0 or slide_ms <= 0 or size_ms % slide_ms:
         raise ValueError("window size must be a positive multiple of the slide")
     first = next_boundary(ts_ms, slide_ms)
-    return F.transform(F.sequence(F.lit(0), F.lit(size_ms // slide_ms - 1)),
-                       lambda i: first + i.cast("long") * F.lit(slide_ms))
+    return F.sequence(first, first + F.lit(size_ms - slide_ms), F.lit(slide_ms))
 
 
 def interval(ms: int) -> str:

@@ -112,9 +112,10 @@ def sliding_counts_within_watermark(events: DataFrame, keys: str | list[str], si
                             first_open_window(ts_ms_col, wm_col, size_ms, slide_ms).alias("_k0"))
              .agg(F.count(F.lit(1)).alias("_n"))
              .where(F.col("_k0") < F.lit(n_windows)))
-    fanned = panes.select(*keys, "_n", F.explode(F.transform(
-        F.sequence(F.col("_k0"), F.lit(n_windows - 1).cast("long")),
-        lambda i: F.col("pane_end_ms") + i * F.lit(slide_ms))).alias("window_end_ms"))
+    first_open = F.col("pane_end_ms") + F.col("_k0") * F.lit(slide_ms)
+    last = F.col("pane_end_ms") + F.lit((n_windows - 1) * slide_ms)
+    fanned = panes.select(*keys, "_n", F.explode(F.sequence(first_open, last, F.lit(slide_ms)))
+                          .alias("window_end_ms"))
     counts = fanned.groupBy(*keys, "window_end_ms").agg(F.sum("_n").cast("long").alias(count_col))
     return counts.select(*keys, (F.col("window_end_ms") - F.lit(size_ms)).alias("window_start_ms"),
                          "window_end_ms", count_col)

@@ -48,11 +48,10 @@ def sliding_counts(events: DataFrame, keys: str | list[str] = "item_id",
     elif pre_aggregate_panes:
         panes = (events.groupBy(*keys, t.next_boundary(ts_ms_col, slide_ms).alias("pane_end_ms"))
                  .agg(F.count(F.lit(1)).alias("_n")))
-        fanned = panes.select(
-            *keys, "_n",
-            F.explode(F.transform(F.sequence(F.lit(0), F.lit(n_windows - 1)),
-                                  lambda i: F.col("pane_end_ms") + i.cast("long") * F.lit(slide_ms))
-                      ).alias("window_end_ms"))
+        # sequence(start, stop, step) stays in generated code; a lambda would not.
+        first = F.col("pane_end_ms")
+        fanned = panes.select(*keys, "_n", F.explode(F.sequence(
+            first, first + F.lit((n_windows - 1) * slide_ms), F.lit(slide_ms))).alias("window_end_ms"))
         counts = fanned.groupBy(*keys, "window_end_ms").agg(F.sum("_n").alias(count_col))
     else:
         fanned = events.select(

@@ -17,9 +17,11 @@ available input is the whole input: once it is processed, windows still open are
 computed from the stamped rows by the same batch operators and emitted. Leave it
 off for a run that a later run will continue.
 
-Risk alerts need no window: an ``applyInPandasWithState`` function keeps one
-count per user and UTC day, alerts in the micro-batch where the threshold is
-reached, and drops the count once the watermark is a day past the day's end.
+Risk alerts need no window: an ``applyInPandasWithState`` function keeps each
+user's count per UTC day, alerts in the micro-batch where the threshold is
+reached, and drops the counts once the watermark is a day past the day's end.
+State is grouped by (hash bucket of the user, day), so one vectorised Python
+call serves many users instead of one call per user-day.
 Rows more than three days behind the latest event time are dropped by Spark
 before the state function sees them.
 """
@@ -330,44 +332,61 @@ def stream_daily_user_activity(spark: SparkSession, data_dir: str, delay_ms: int
 # ---------------------------------------------------------------- risk alerts
 
 ALERT_SCHEMA = "user_id string, ts_ms long, event_count long"
+ALERT_STATE_SCHEMA = "users array<string>, counts array<long>"
+# Users are hashed into this many state groups per day. One Python call serves a
+# whole group, vectorised over its users; more groups keep each group's state
+# smaller on larger logs.
+DEFAULT_STATE_BUCKETS = 256
 
 
 def _alert_state(threshold: int):
-    """State function: one capped event count per (user, UTC day start)."""
+    """State function over one (user bucket, UTC day): each user's event count, capped at the threshold."""
     keep_for_ms = 2 * t.DAY_MS
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id, day_start_ms = key[0], int(key[1])
+        day_start_ms = int(key[1])
         if state.hasTimedOut:
             state.remove()
             return
-        before = int(state.get[0]) if state.exists else 0
-        rows = pd.concat(list(batches), ignore_index=True)
-        if before < threshold <= before + len(rows):
-            ordered = rows.sort_values("log_offset", kind="mergesort")
-            at = int(ordered["ts_ms"].iloc[threshold - before - 1])
-            yield pd.DataFrame({"user_id": [user_id], "ts_ms": [at], "event_count": [threshold]})
-        state.update((min(before + len(rows), threshold),))
-        keep_until = day_start_ms + keep_for_ms
-        state.setTimeoutTimestamp(max(keep_until, int(state.getCurrentWatermarkMs()) + 1))
+        if state.exists:
+            users, counts = state.get
+            known = pd.Series(list(counts), index=list(users), dtype="int64")
+        else:
+            known = pd.Series(dtype="int64")
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["user_id", "log_offset"],
+                                                                       kind="mergesort")
+        before = rows["user_id"].map(known).fillna(0).astype("int64").to_numpy()
+        position = rows.groupby("user_id", sort=False).cumcount().to_numpy() + 1
+        hit = (before < threshold) & (before + position == threshold)
+        if hit.any():
+            alerts = rows.loc[hit, ["user_id", "ts_ms"]].reset_index(drop=True)
+            alerts["event_count"] = threshold
+            yield alerts
+        totals = known.add(rows.groupby("user_id", sort=False).size(), fill_value=0)
+        totals = totals.clip(upper=threshold).astype("int64")
+        state.update((totals.index.tolist(), totals.tolist()))
+        state.setTimeoutTimestamp(max(day_start_ms + keep_for_ms, int(state.getCurrentWatermarkMs()) + 1))
 
     return update
 
 
 def alert_stream(source: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                 lateness_ms: int = ALERT_LATENESS_MS) -> DataFrame:
+                 lateness_ms: int = ALERT_LATENESS_MS, state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """Alerts of a stream of timed events (``user_id, log_offset, ts_ms``).
 
-    Rows up to ``lateness_ms`` behind the latest event time still count; the
-    watermark also ages out the counts of days long past.
+    Within a user and UTC day, rows are numbered in arrival order (offset
+    ascending); the row numbered ``threshold`` alerts, in the micro-batch that
+    brings it. Rows up to ``lateness_ms`` behind the latest event time still
+    count; the watermark also ages out the counts of days long past.
     """
     marked = (source.where(F.col("user_id").isNotNull() & F.col("ts_ms").isNotNull())
               .withColumn("ts", t.ms_to_timestamp("ts_ms"))
               .withWatermark("ts", t.interval(lateness_ms)))
-    grouped_input = marked.select("user_id", t.day_start("ts_ms").alias("day_start_ms"),
-                                  "log_offset", "ts_ms", "ts")
-    return (grouped_input.groupBy("user_id", "day_start_ms")
-            .applyInPandasWithState(_alert_state(threshold), ALERT_SCHEMA, "count long",
+    grouped_input = marked.select(F.pmod(F.xxhash64("user_id"), F.lit(state_buckets)).alias("bucket"),
+                                  t.day_start("ts_ms").alias("day_start_ms"),
+                                  "user_id", "log_offset", "ts_ms", "ts")
+    return (grouped_input.groupBy("bucket", "day_start_ms")
+            .applyInPandasWithState(_alert_state(threshold), ALERT_SCHEMA, ALERT_STATE_SCHEMA,
                                     "append", "EventTimeTimeout"))
 
 
