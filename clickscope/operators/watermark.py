@@ -22,23 +22,31 @@ from pyspark.sql import functions as F
 
 from clickscope.functions import time as t
 
-DEFAULT_ROWS_PER_BLOCK = 1 << 20
+DEFAULT_ROWS_PER_BLOCK = 1 << 17
 # Per-block maxima are broadcast only below this many blocks (16 bytes each).
 MAX_BROADCAST_BLOCKS = 1 << 20
 
 
+def order_stats(events: DataFrame, order_col: str = "log_offset", ts_ms_col: str = "ts_ms"):
+    """``lo, hi, n, max_ts`` of the timed rows: the order range, row count and latest time."""
+    timed = events.where(F.col(ts_ms_col).isNotNull() & F.col(order_col).isNotNull())
+    return timed.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                     F.count(F.lit(1)).alias("n"), F.max(ts_ms_col).alias("max_ts")).first()
+
+
 def with_prior_max(events: DataFrame, order_col: str = "log_offset", ts_ms_col: str = "ts_ms",
-                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, seed_max_ms: int | None = None) -> DataFrame:
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, seed_max_ms: int | None = None,
+                   stats=None) -> DataFrame:
     """Add ``prior_max_ms``: the greatest ``ts_ms`` over rows with a smaller ``order_col``.
 
     Rows without a time are dropped (they neither have nor move a watermark).
     Rows sharing an order value are copies of one arrival and get the same
     value. ``seed_max_ms`` is the maximum seen before this input (for
     continuing a stream); rows with no earlier time and no seed get null.
+    ``stats`` may pass the result of ``order_stats`` when the caller has it.
     """
     timed = events.where(F.col(ts_ms_col).isNotNull() & F.col(order_col).isNotNull())
-    stats = timed.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                      F.count(F.lit(1)).alias("n")).first()
+    stats = stats if stats is not None else order_stats(events, order_col, ts_ms_col)
     if stats is None or not stats["n"]:
         return timed.withColumn("prior_max_ms", F.lit(None).cast("long"))
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]

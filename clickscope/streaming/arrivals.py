@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickscope.operators.watermark import with_prior_max
+from clickscope.operators.watermark import order_stats, with_prior_max
 from clickscope.streaming.committed import CommittedOutput
 
 
@@ -31,18 +31,23 @@ def _max_present(*values):
 def stamp_batch(spark: SparkSession, batch: DataFrame, out: CommittedOutput, batch_id: int,
                 order_col: str, delay_ms: int) -> None:
     """Stamp one micro-batch (with ``ts_ms``) and commit it to ``out``."""
-    if out.is_committed(spark, batch_id):
+    log = out.commits(spark).where(F.col("batch_id") <= batch_id)
+    earlier = F.col("batch_id") < batch_id
+    seen = log.agg(F.max(F.when(F.col("batch_id") == batch_id, F.lit(1))).alias("done"),
+                   F.max(F.when(earlier, F.col("max_ts_ms"))).alias("ts"),
+                   F.max(F.when(earlier, F.col("max_order"))).alias("order")).first()
+    if seen is not None and seen["done"]:
         return
-    seen = (out.commits(spark).where(F.col("batch_id") < batch_id)
-            .agg(F.max("max_ts_ms").alias("ts"), F.max("max_order").alias("order")).first())
-    seed_ts, seed_order = (seen["ts"], seen["order"]) if seen else (None, None)
+    seed_ts, seed_order = (seen["ts"], seen["order"]) if seen is not None else (None, None)
     timed = batch.where(F.col("ts_ms").isNotNull() & F.col(order_col).isNotNull())
-    if seed_order is None:
+    stats = order_stats(timed, order_col)
+    if seed_order is None or stats["lo"] is None or stats["lo"] > seed_order:
         fresh, copies = timed, None
     else:
         fresh = timed.where(F.col(order_col) > F.lit(seed_order))
         copies = timed.where(F.col(order_col) <= F.lit(seed_order))
-    stamped = with_prior_max(fresh, order_col, "ts_ms", seed_max_ms=seed_ts)
+        stats = None
+    stamped = with_prior_max(fresh, order_col, "ts_ms", seed_max_ms=seed_ts, stats=stats)
     if copies is not None:
         low = copies.agg(F.min(order_col)).first()[0]
         if low is not None:
@@ -53,10 +58,9 @@ def stamp_batch(spark: SparkSession, batch: DataFrame, out: CommittedOutput, bat
                       .drop("_orig"))
             stamped = stamped.unionByName(copies)
     stamped = stamped.withColumn("wm_ms", F.col("prior_max_ms") - F.lit(delay_ms))
-    top = timed.agg(F.max("ts_ms").alias("ts"), F.max(order_col).alias("order")).first()
-    max_ts = _max_present(seed_ts, top["ts"])
-    max_order = _max_present(seed_order, top["order"])
-    out.write(spark, batch_id, stamped, max_ts_ms=max_ts, max_order=max_order)
+    top = order_stats(timed, order_col) if stats is None else stats
+    out.write(spark, batch_id, stamped, max_ts_ms=_max_present(seed_ts, top["max_ts"]),
+              max_order=_max_present(seed_order, top["hi"]), check=False)
 
 
 def start_arrivals(spark: SparkSession, source: DataFrame, out: CommittedOutput, checkpoint: str,

@@ -46,9 +46,12 @@ class CommittedOutput:
         return bool(self.commits(spark).where(F.col("batch_id") == batch_id).limit(1).collect())
 
     def write(self, spark: SparkSession, batch_id: int, df: DataFrame,
-              max_ts_ms: int | None = None, max_order: int | None = None) -> bool:
-        """Write one batch unless it is already committed; returns whether it wrote."""
-        if self.is_committed(spark, batch_id):
+              max_ts_ms: int | None = None, max_order: int | None = None, check: bool = True) -> bool:
+        """Write one batch unless it is already committed; returns whether it wrote.
+
+        ``check=False`` skips the lookup when the caller has just made it.
+        """
+        if check and self.is_committed(spark, batch_id):
             return False
         path = f"{self.root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.format(self.fmt)
