@@ -53,7 +53,8 @@ def test_query_matches_sql(spark, dataset, query, sql):
 def test_low_threshold_alerts_match_sql(spark):
     # The default threshold fires rarely on small data; a low one exercises ties within a second.
     path = data_dir("odd")
-    sql = risk.THRESHOLD_ALERTS_SQL.replace("WHERE n = 20", "WHERE n = 3").replace("n AS event_count", "n AS event_count")
+    sql = risk.THRESHOLD_ALERTS_SQL.replace("WHERE n = 20", "WHERE n = 3")
+    assert sql != risk.THRESHOLD_ALERTS_SQL
     assert_same_result(risk.threshold_alerts(spark, path, threshold=3), duck(path), sql)
 
 
