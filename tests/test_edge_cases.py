@@ -187,3 +187,15 @@ def test_invariants_on_odd_tables(spark):
         sorted(activity.threshold_alerts(reshuffled, 5).collect())
     flagged = activity.daily_activity(events).where("event_count >= 5").count()
     assert activity.threshold_alerts(events, 5).count() == flagged
+
+
+def test_text_export_round_trip(spark, scratch):
+    # Made-up export lines, written as a headerless text file and parsed back.
+    path = os.path.join(scratch, "export.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("u1,i1,c1,pv,1511658000\nnot a line\nu2,i2,c2,buy,1511658001\n")
+    classified = event_log.classify_lines(event_log.numbered_lines(event_log.scan_lines(spark, path)))
+    assert sorted(r.outcome for r in classified.collect()) == ["accepted", "accepted", "no_time"]
+    events = event_log.accepted_events(classified).orderBy("ts_ms").collect()
+    assert [(r.user_id, r.behavior, r.ts_ms) for r in events] == [("u1", "pv", 1511658000000),
+                                                                  ("u2", "buy", 1511658001000)]
