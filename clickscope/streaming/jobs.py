@@ -143,6 +143,18 @@ def _open_window_counts(stamped: DataFrame, keys: list[str], keep: Column, size_
     return windowed.groupBy("window", *keys).agg(F.count(F.lit(1)).alias("n"))
 
 
+def _rows_of_open_windows(rows: DataFrame, emitted_to: int | None, size_ms: int) -> DataFrame:
+    """Stamped rows that can fall in a window ending after ``emitted_to``.
+
+    A window ending after the last watermark holds only times above
+    ``emitted_to - size_ms``; the filter prunes older files by their statistics,
+    so ending the input reads about one window length of history.
+    """
+    if emitted_to is None:
+        return rows
+    return rows.where(F.col("ts_ms") >= F.lit(emitted_to - size_ms))
+
+
 def _window_bounds(df: DataFrame) -> list[Column]:
     return [F.unix_millis(F.col("window.start")).alias("window_start_ms"),
             F.unix_millis(F.col("window.end")).alias("window_end_ms")]
@@ -187,7 +199,7 @@ def _sliding_job(spark: SparkSession, source_dir: str, folder: JobFolder, table:
 
     # End of input: windows still open in the query's state.
     emitted_to = last_watermark_ms(query)
-    rows = arrivals.read(spark, _stamped_schema(table)).where(keep)
+    rows = _rows_of_open_windows(arrivals.read(spark, _stamped_schema(table)).where(keep), emitted_to, SIZE_MS)
     counts = sliding_counts_within_watermark(rows, key, SIZE_MS, SLIDE_MS)
     if emitted_to is not None:
         counts = counts.where(F.col("window_end_ms") > F.lit(emitted_to))
@@ -269,7 +281,8 @@ def stream_active_users(spark: SparkSession, data_dir: str, delay_ms: int = ACTI
         return result.read(spark, "window_start_ms long, window_end_ms long, active_users long")
 
     emitted_to = last_watermark_ms(query)
-    rows = (arrivals.read(spark, _stamped_schema("user_behavior")).where(keep)
+    rows = (_rows_of_open_windows(arrivals.read(spark, _stamped_schema("user_behavior")).where(keep),
+                                  emitted_to, t.HOUR_MS)
             .withColumn("window_end_ms", t.next_boundary("ts_ms", t.HOUR_MS)))
     rows = within_watermark(rows, "window_end_ms")
     if emitted_to is not None:
@@ -307,7 +320,8 @@ def _daily_job(spark: SparkSession, data_dir: str, folder: JobFolder, delay_ms:
         return result
 
     emitted_to = last_watermark_ms(query)
-    rows = (arrivals.read(spark, _stamped_schema("user_behavior")).where(keep)
+    rows = (_rows_of_open_windows(arrivals.read(spark, _stamped_schema("user_behavior")).where(keep),
+                                  emitted_to, t.DAY_MS)
             .withColumn("day_end_ms", t.day_end("ts_ms")))
     rows = within_watermark(rows, "day_end_ms")
     if emitted_to is not None:
