@@ -51,7 +51,9 @@ def stamp_batch(spark: SparkSession, batch: DataFrame, out: CommittedOutput, bat
     if copies is not None:
         low = copies.agg(F.min(order_col)).first()[0]
         if low is not None:
-            originals = (out.read(spark).where(F.col(order_col) >= F.lit(low))
+            # Only batches that reached offset ``low`` can hold the originals: the recent ones.
+            recent = out.read(spark, commits_where=F.col("max_order") >= F.lit(low))
+            originals = (recent.where(F.col(order_col) >= F.lit(low))
                          .select(order_col, F.col("prior_max_ms").alias("_orig")).dropDuplicates([order_col]))
             copies = (copies.join(originals, order_col, "left")
                       .withColumn("prior_max_ms", F.coalesce("_orig", F.lit(seed_ts).cast("long")))

@@ -67,9 +67,12 @@ class CommittedOutput:
         """Glob of every attempt folder, for a file stream reading this output."""
         return f"{self.root}/batch-*"
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """Union of every committed batch."""
-        paths = [r["path"] for r in self.commits(spark).select("path").collect()]
+    def read(self, spark: SparkSession, schema=None, commits_where=None) -> DataFrame:
+        """Union of every committed batch, or of those whose commit record matches ``commits_where``."""
+        commits = self.commits(spark)
+        if commits_where is not None:
+            commits = commits.where(commits_where)
+        paths = [r["path"] for r in commits.select("path").collect()]
         reader = spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
