@@ -14,7 +14,7 @@ from clickscope.functions import text
 from clickscope.operators import events as ev
 from clickscope.operators.ranking import top_n
 from clickscope.operators.windows import DEFAULT_SIZE_MS, DEFAULT_SLIDE_MS, sliding_counts
-from clickscope.plans.common import materialize, run_dir
+from clickscope.plans.common import feed_location, materialize, run_dir
 from clickscope.sources import event_log, sinks, tables
 
 RANKED_COLUMNS = ["window_end_ms", "rnk", "item_id", "views"]
@@ -34,15 +34,17 @@ def hot_items(spark: SparkSession, data_dir: str, size_ms: int = DEFAULT_SIZE_MS
               out_dir: str | None = None, feed_dir: str | None = None) -> DataFrame:
     """The trending-items job over the raw log in ``data_dir``.
 
-    Writes the ranking table and appends the leaderboards to the feed (default:
-    under the run folder); returns the ranking ``window_end_ms, rnk, item_id, views``.
+    Writes the ranking table and appends the leaderboards to the trending feed
+    (default: the shared ``feeds/trending`` folder, kept across runs); returns
+    the ranking ``window_end_ms, rnk, item_id, views``.
     """
     out = run_dir(spark, "hot_items", out_dir)
     events = event_log.parse_lines(tables.read_behavior_lines(spark, data_dir))
     views = ev.behavior_filter(events, ev.PAGE_VIEW)
     ranked = materialize(spark, rank_windows(views, "item_id", size_ms, slide_ms, n), f"{out}/ranking")
     boards = text.leaderboards(ranked, zone=display_zone)
-    sinks.append_to_feed(boards.orderBy("window_end_ms"), feed_dir or f"{out}/feed", line_col="report")
+    sinks.append_to_feed(boards.orderBy("window_end_ms"), feed_location(spark, "trending", feed_dir),
+                         line_col="report")
     return ranked.select(*RANKED_COLUMNS)
 
 

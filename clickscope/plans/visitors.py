@@ -13,7 +13,7 @@ from clickscope.functions import text
 from clickscope.functions import time as t
 from clickscope.operators import events as ev
 from clickscope.operators.windows import approx_distinct_per_window, distinct_per_window
-from clickscope.plans.common import materialize, run_dir
+from clickscope.plans.common import feed_location, materialize, run_dir
 from clickscope.sources import event_log, sinks, tables
 
 HOURLY_COLUMNS = ["window_start_ms", "window_end_ms", "active_users"]
@@ -39,7 +39,7 @@ def active_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     views = ev.behavior_filter(parsed, ev.PAGE_VIEW)
     hourly = materialize(spark, distinct_per_window(views, "user_id"), f"{out}/hourly")
     lines = hourly.orderBy("window_start_ms").select(text.active_users_line().alias("line"))
-    sinks.append_to_feed(lines, feed_dir or f"{out}/feed")
+    sinks.append_to_feed(lines, feed_location(spark, "visitors", feed_dir))
     return hourly.select(*HOURLY_COLUMNS)
 
 
