@@ -446,6 +446,10 @@ def stream_risk_and_daily_report(spark: SparkSession, data_dir: str, threshold:
 
 # ---------------------------------------------------------------- ingest
 
+INGEST_OUTPUT_SCHEMA = ("line_id long, user_id string, item_id string, category_id string, behavior string, "
+                        "ts_ms long, line string, reason string, status string, day date")
+
+
 def stream_ingest_behavior_log(spark: SparkSession, data_dir: str, root: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously parse appended raw lines into events and quarantine, each line exactly once.
@@ -462,7 +466,7 @@ def stream_ingest_behavior_log(spark: SparkSession, data_dir: str, root: str | N
              .option("checkpointLocation", folder.checkpoint("ingest")).trigger(availableNow=True)
              .start(output))
     await_done(query)
-    written = spark.read.parquet(output)
+    written = spark.read.schema(INGEST_OUTPUT_SCHEMA).parquet(output)
     return (written.where(F.col("status") == "accepted")
             .select("line_id", "user_id", "item_id", "category_id", "behavior", "ts_ms"))
 

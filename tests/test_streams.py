@@ -105,3 +105,9 @@ def test_alert_feed_lines_appear_once(spark, scratch):
     lines = [r.value for r in feed.collect()]
     assert len(lines) == len(set(lines)) == alerts.count()
     assert all(line.startswith(sinks.ALERT_LABEL + "> [RISK DETECTED] Time:") for line in lines)
+
+
+@pytest.mark.parametrize("name", ["hot_items", "risk_alerts", "ingest_behavior_log"])
+def test_stream_over_empty_folder(spark, scratch, name):
+    query, _, _ = CASES[name]
+    assert query(spark, scratch).count() == 0
