@@ -66,8 +66,12 @@ def stamp_batch(spark: SparkSession, batch: DataFrame, out: CommittedOutput, bat
 
 
 def start_arrivals(spark: SparkSession, source: DataFrame, out: CommittedOutput, checkpoint: str,
-                   order_col: str, delay_ms: int, available_now: bool = True) -> StreamingQuery:
-    """Start the stamping query over a stream that already carries ``ts_ms``."""
+                   order_col: str, delay_ms: int, trigger: str | None = None) -> StreamingQuery:
+    """Start the stamping query over a stream that already carries ``ts_ms``.
+
+    Without ``trigger`` it processes the available files and stops; with one
+    (such as ``"1 minute"``) it keeps running on that processing-time trigger.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -77,7 +81,7 @@ def start_arrivals(spark: SparkSession, source: DataFrame, out: CommittedOutput,
             batch.unpersist()
 
     writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     return writer.start()
 
 

@@ -15,7 +15,10 @@ the per-window results (ranking, distinct counts) are computed on those closed
 windows in ``foreachBatch``. With ``end_of_input`` (the default) the
 available input is the whole input: once it is processed, windows still open are
 computed from the stamped rows by the same batch operators and emitted. Leave it
-off for a run that a later run will continue.
+off for a run that a later run will continue. With ``trigger`` (for example
+``"1 minute"``) the queries start live on that processing-time trigger and keep
+running (``spark.streams.active``); the function returns the result table as it
+stands, which grows as windows close.
 
 Risk alerts need no window: an ``applyInPandasWithState`` function keeps each
 user's count per UTC day, alerts in the micro-batch where the threshold is
@@ -28,7 +31,6 @@ before the state function sees them.
 
 from __future__ import annotations
 
-import datetime as dt
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -94,18 +96,20 @@ def await_done(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def last_watermark_ms(query: StreamingQuery) -> int | None:
-    """The event-time watermark of the query's last micro-batch, in epoch ms."""
-    progress = query.lastProgress
-    mark = (progress or {}).get("eventTime", {}).get("watermark")
-    if not mark:
-        return None
-    return int(dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).timestamp() * 1000)
+def end_of_input_point(spark: SparkSession, result: CommittedOutput, end_col: str,
+                       schema: str) -> tuple[int | None, int]:
+    """Where ending the input starts: the last emitted window end, and the flush's batch id.
 
-
-def last_batch_id(query: StreamingQuery) -> int:
-    progress = query.lastProgress
-    return int(progress["batchId"]) if progress else 0
+    Spark emits windows in watermark order, so every window ending at or before
+    the latest emitted end has been emitted (or was empty). Reading that point
+    from the committed results, not from the query's progress, keeps it right
+    after a restart with no new data. The flush commits under a negative id
+    derived from the last stream batch, so it never meets a stream batch id and
+    a repeated end of input writes nothing twice.
+    """
+    emitted_to = result.read(spark, schema).agg(F.max(end_col)).first()[0]
+    last = result.commits(spark).agg(F.max(F.when(F.col("batch_id") >= 0, F.col("batch_id")))).first()[0]
+    return emitted_to, -((last if last is not None else -1) + 2)
 
 
 def _timed_source(spark: SparkSession, source_dir: str, table: str,
@@ -122,10 +126,12 @@ def _stamped_schema(table: str) -> T.StructType:
 
 
 def _run_stamping(spark: SparkSession, folder: JobFolder, source_dir: str, table: str, order_col: str,
-                  delay_ms: int, max_files_per_trigger: int | None) -> CommittedOutput:
+                  delay_ms: int, max_files_per_trigger: int | None, trigger: str | None = None) -> CommittedOutput:
     arrivals = folder.output("arrivals")
     source = _timed_source(spark, source_dir, table, max_files_per_trigger)
-    await_done(start_arrivals(spark, source, arrivals, folder.checkpoint("arrivals"), order_col, delay_ms))
+    query = start_arrivals(spark, source, arrivals, folder.checkpoint("arrivals"), order_col, delay_ms, trigger)
+    if trigger is None:
+        await_done(query)
     return arrivals
 
 
@@ -160,21 +166,28 @@ def _window_bounds(df: DataFrame) -> list[Column]:
             F.unix_millis(F.col("window.end")).alias("window_end_ms")]
 
 
-def _start_each_batch(df: DataFrame, checkpoint: str, handler) -> StreamingQuery:
-    return (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(handler).trigger(availableNow=True).start())
+def _start_each_batch(df: DataFrame, checkpoint: str, handler, trigger: str | None = None) -> StreamingQuery:
+    """Start ``handler`` on each micro-batch; available-now without ``trigger``, else live."""
+    writer = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(handler))
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    query = writer.start()
+    return await_done(query) if trigger is None else query
 
 
 # ---------------------------------------------------------------- sliding counts
 
 def _sliding_job(spark: SparkSession, source_dir: str, folder: JobFolder, table: str, order_col: str,
                  key: str, keep: Column, delay_ms: int, n: int | None, feed: bool,
-                 max_files_per_trigger: int | None,
-                 end_of_input: bool) -> tuple[CommittedOutput, CommittedOutput]:
+                 max_files_per_trigger: int | None, end_of_input: bool,
+                 trigger: str | None) -> tuple[CommittedOutput, CommittedOutput]:
     """Sliding-window counts (and, with ``n``, their per-window top ``n``) of a stream."""
-    arrivals = _run_stamping(spark, folder, source_dir, table, order_col, delay_ms, max_files_per_trigger)
+    arrivals = _run_stamping(spark, folder, source_dir, table, order_col, delay_ms, max_files_per_trigger,
+                             trigger)
     result = folder.output("result")
     feed_out = folder.output("feed", fmt="text")
+    result_schema = (f"{key} string, window_start_ms long, window_end_ms long, views long" if n is None else
+                     f"window_start_ms long, window_end_ms long, rnk long, {key} string, views long")
 
     def publish(counts: DataFrame, batch_id: int) -> None:
         if n is None:
@@ -193,17 +206,17 @@ def _sliding_job(spark: SparkSession, source_dir: str, folder: JobFolder, table:
 
     stamped = arrivals_stream(spark, arrivals, _stamped_schema(table))
     windowed = _open_window_counts(stamped, [key], keep, SIZE_MS, SLIDE_MS, delay_ms)
-    query = await_done(_start_each_batch(windowed, folder.checkpoint("windows"), handle))
-    if not end_of_input:
+    _start_each_batch(windowed, folder.checkpoint("windows"), handle, trigger)
+    if trigger is not None or not end_of_input:
         return result, feed_out
 
     # End of input: windows still open in the query's state.
-    emitted_to = last_watermark_ms(query)
+    emitted_to, flush_id = end_of_input_point(spark, result, "window_end_ms", result_schema)
     rows = _rows_of_open_windows(arrivals.read(spark, _stamped_schema(table)).where(keep), emitted_to, SIZE_MS)
     counts = sliding_counts_within_watermark(rows, key, SIZE_MS, SLIDE_MS)
     if emitted_to is not None:
         counts = counts.where(F.col("window_end_ms") > F.lit(emitted_to))
-    publish(counts.select(key, "window_start_ms", "window_end_ms", "views"), last_batch_id(query) + 1)
+    publish(counts.select(key, "window_start_ms", "window_end_ms", "views"), flush_id)
     return result, feed_out
 
 
@@ -213,35 +226,35 @@ def _latest_path(spark: SparkSession, out: CommittedOutput, batch_id: int) -> st
 
 def stream_sliding_item_views(spark: SparkSession, data_dir: str, delay_ms: int = HOT_ITEMS_DELAY_MS,
                               root: str | None = None, max_files_per_trigger: int | None = None,
-                              end_of_input: bool = True) -> DataFrame:
+                              end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
     """Streaming page views per item and sliding hour over ``user_behavior`` files in ``data_dir``."""
     folder = job_folder(spark, "stream_sliding_item_views", root)
     keep = (F.col("behavior") == "pv") & F.col("item_id").isNotNull()
     result, _ = _sliding_job(spark, data_dir, folder, "user_behavior", "log_offset", "item_id", keep,
-                             delay_ms, None, False, max_files_per_trigger, end_of_input)
+                             delay_ms, None, False, max_files_per_trigger, end_of_input, trigger)
     return result.read(spark, "item_id string, window_start_ms long, window_end_ms long, views long")
 
 
 def stream_hot_items(spark: SparkSession, data_dir: str, n: int = 5, delay_ms: int = HOT_ITEMS_DELAY_MS,
                      root: str | None = None, max_files_per_trigger: int | None = None,
-                     end_of_input: bool = True) -> DataFrame:
+                     end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
     """Streaming trending-items leaderboard; each closed window is ranked once and fed as text."""
     folder = job_folder(spark, "stream_hot_items", root)
     keep = (F.col("behavior") == "pv") & F.col("item_id").isNotNull()
     result, _ = _sliding_job(spark, data_dir, folder, "user_behavior", "log_offset", "item_id", keep,
-                             delay_ms, n, True, max_files_per_trigger, end_of_input)
+                             delay_ms, n, True, max_files_per_trigger, end_of_input, trigger)
     ranked = result.read(spark, "window_start_ms long, window_end_ms long, rnk long, item_id string, views long")
     return ranked.select("window_end_ms", "rnk", "item_id", "views")
 
 
 def stream_hot_pages(spark: SparkSession, data_dir: str, n: int = 5, delay_ms: int = HOT_ITEMS_DELAY_MS,
                      root: str | None = None, max_files_per_trigger: int | None = None,
-                     end_of_input: bool = True) -> DataFrame:
+                     end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
     """Streaming top URLs of every sliding hour over ``page_requests`` files in ``data_dir``."""
     folder = job_folder(spark, "stream_hot_pages", root)
     keep = F.col("url").isNotNull()
     result, _ = _sliding_job(spark, data_dir, folder, "page_requests", "request_id", "url", keep,
-                             delay_ms, n, False, max_files_per_trigger, end_of_input)
+                             delay_ms, n, False, max_files_per_trigger, end_of_input, trigger)
     return result.read(spark, "window_start_ms long, window_end_ms long, rnk long, url string, views long")
 
 
@@ -249,7 +262,7 @@ def stream_hot_pages(spark: SparkSession, data_dir: str, n: int = 5, delay_ms: i
 
 def stream_active_users(spark: SparkSession, data_dir: str, delay_ms: int = ACTIVE_USERS_DELAY_MS,
                         root: str | None = None, max_files_per_trigger: int | None = None,
-                        end_of_input: bool = True) -> DataFrame:
+                        end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
     """Streaming exact distinct page-viewing users per UTC hour, each hour emitted once.
 
     The windowed stage keeps one row per (hour, user) in state; the closed
@@ -258,7 +271,7 @@ def stream_active_users(spark: SparkSession, data_dir: str, delay_ms: int = ACTI
     """
     folder = job_folder(spark, "stream_active_users", root)
     arrivals = _run_stamping(spark, folder, data_dir, "user_behavior", "log_offset", delay_ms,
-                             max_files_per_trigger)
+                             max_files_per_trigger, trigger)
     result = folder.output("result")
     feed_out = folder.output("feed", fmt="text")
     keep = (F.col("behavior") == "pv") & F.col("user_id").isNotNull()
@@ -276,11 +289,12 @@ def stream_active_users(spark: SparkSession, data_dir: str, delay_ms: int = ACTI
 
     stamped = arrivals_stream(spark, arrivals, _stamped_schema("user_behavior"))
     pairs = _open_window_counts(stamped, ["user_id"], keep, t.HOUR_MS, t.HOUR_MS, delay_ms)
-    query = await_done(_start_each_batch(pairs, folder.checkpoint("windows"), handle))
-    if not end_of_input:
-        return result.read(spark, "window_start_ms long, window_end_ms long, active_users long")
+    _start_each_batch(pairs, folder.checkpoint("windows"), handle, trigger)
+    hourly_schema = "window_start_ms long, window_end_ms long, active_users long"
+    if trigger is not None or not end_of_input:
+        return result.read(spark, hourly_schema)
 
-    emitted_to = last_watermark_ms(query)
+    emitted_to, flush_id = end_of_input_point(spark, result, "window_end_ms", hourly_schema)
     rows = (_rows_of_open_windows(arrivals.read(spark, _stamped_schema("user_behavior")).where(keep),
                                   emitted_to, t.HOUR_MS)
             .withColumn("window_end_ms", t.next_boundary("ts_ms", t.HOUR_MS)))
@@ -289,14 +303,17 @@ def stream_active_users(spark: SparkSession, data_dir: str, delay_ms: int = ACTI
         rows = rows.where(F.col("window_end_ms") > F.lit(emitted_to))
     hourly = (rows.groupBy((F.col("window_end_ms") - F.lit(t.HOUR_MS)).alias("window_start_ms"), "window_end_ms")
               .agg(F.countDistinct("user_id").alias("active_users")))
-    publish(hourly, last_batch_id(query) + 1)
-    return result.read(spark, "window_start_ms long, window_end_ms long, active_users long")
+    publish(hourly, flush_id)
+    return result.read(spark, hourly_schema)
+
+
+DAILY_SCHEMA = "user_id string, day_end_ms long, event_count long"
 
 
 def _daily_job(spark: SparkSession, data_dir: str, folder: JobFolder, delay_ms: int,
-               max_files_per_trigger: int | None, end_of_input: bool) -> CommittedOutput:
+               max_files_per_trigger: int | None, end_of_input: bool, trigger: str | None) -> CommittedOutput:
     arrivals = _run_stamping(spark, folder, data_dir, "user_behavior", "log_offset", delay_ms,
-                             max_files_per_trigger)
+                             max_files_per_trigger, trigger)
     result = folder.output("daily")
     lines = folder.output("daily_report", fmt="text", partition_by=("day",))
     keep = F.col("user_id").isNotNull()
@@ -315,31 +332,30 @@ def _daily_job(spark: SparkSession, data_dir: str, folder: JobFolder, delay_ms:
 
     stamped = arrivals_stream(spark, arrivals, _stamped_schema("user_behavior"))
     counts = _open_window_counts(stamped, ["user_id"], keep, t.DAY_MS, t.DAY_MS, delay_ms)
-    query = await_done(_start_each_batch(counts, folder.checkpoint("days"), handle))
-    if not end_of_input:
+    _start_each_batch(counts, folder.checkpoint("days"), handle, trigger)
+    if trigger is not None or not end_of_input:
         return result
 
-    emitted_to = last_watermark_ms(query)
+    emitted_to, flush_id = end_of_input_point(spark, result, "day_end_ms", DAILY_SCHEMA)
     rows = (_rows_of_open_windows(arrivals.read(spark, _stamped_schema("user_behavior")).where(keep),
                                   emitted_to, t.DAY_MS)
             .withColumn("day_end_ms", t.day_end("ts_ms")))
     rows = within_watermark(rows, "day_end_ms")
     if emitted_to is not None:
         rows = rows.where(F.col("day_end_ms") > F.lit(emitted_to))
-    publish(rows.groupBy("user_id", "day_end_ms").agg(F.count(F.lit(1)).alias("event_count")),
-            last_batch_id(query) + 1)
+    publish(rows.groupBy("user_id", "day_end_ms").agg(F.count(F.lit(1)).alias("event_count")), flush_id)
     return result
 
 
 def stream_daily_user_activity(spark: SparkSession, data_dir: str, delay_ms: int = DAILY_DELAY_MS,
                                root: str | None = None, max_files_per_trigger: int | None = None,
-                               end_of_input: bool = True) -> DataFrame:
+                               end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
     """Streaming per-user daily event counts, each user-day emitted once after its midnight.
 
     Also appends the ``user,count`` lines to a text output partitioned by day.
     """
     folder = job_folder(spark, "stream_daily_user_activity", root)
-    result = _daily_job(spark, data_dir, folder, delay_ms, max_files_per_trigger, end_of_input)
+    result = _daily_job(spark, data_dir, folder, delay_ms, max_files_per_trigger, end_of_input, trigger)
     return result.read(spark, "user_id string, day_end_ms long, event_count long")
 
 
@@ -405,7 +421,7 @@ def alert_stream(source: DataFrame, threshold: int = DEFAULT_THRESHOLD,
 
 
 def _alerts_job(spark: SparkSession, data_dir: str, folder: JobFolder, threshold: int,
-                label: str | None, max_files_per_trigger: int | None) -> CommittedOutput:
+                label: str | None, max_files_per_trigger: int | None, trigger: str | None) -> CommittedOutput:
     result = folder.output("alerts")
     feed_out = folder.output("alert_feed", fmt="text")
 
@@ -416,27 +432,27 @@ def _alerts_job(spark: SparkSession, data_dir: str, folder: JobFolder, threshold
                            .select(sinks.labelled(text.alert_line(), label).alias("value")))
 
     alerts = alert_stream(_timed_source(spark, data_dir, "user_behavior", max_files_per_trigger), threshold)
-    await_done(_start_each_batch(alerts, folder.checkpoint("alerts"), handle))
+    _start_each_batch(alerts, folder.checkpoint("alerts"), handle, trigger)
     return result
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD,
                        label: str | None = sinks.ALERT_LABEL, root: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, trigger: str | None = None) -> DataFrame:
     """Streaming risk alerts: a user's ``threshold``-th event of a UTC day, in arrival order."""
     folder = job_folder(spark, "stream_risk_alerts", root)
-    result = _alerts_job(spark, data_dir, folder, threshold, label, max_files_per_trigger)
+    result = _alerts_job(spark, data_dir, folder, threshold, label, max_files_per_trigger, trigger)
     return result.read(spark, ALERT_SCHEMA)
 
 
 def stream_risk_and_daily_report(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD,
                                  delay_ms: int = DAILY_DELAY_MS, root: str | None = None,
                                  max_files_per_trigger: int | None = None,
-                                 end_of_input: bool = True) -> DataFrame:
+                                 end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
     """One event stream, two queries with their own checkpoints: immediate alerts and the daily report."""
     folder = job_folder(spark, "stream_risk_and_daily_report", root)
-    alerts = _alerts_job(spark, data_dir, folder, threshold, sinks.ALERT_LABEL, max_files_per_trigger)
-    daily = _daily_job(spark, data_dir, folder, delay_ms, max_files_per_trigger, end_of_input)
+    alerts = _alerts_job(spark, data_dir, folder, threshold, sinks.ALERT_LABEL, max_files_per_trigger, trigger)
+    daily = _daily_job(spark, data_dir, folder, delay_ms, max_files_per_trigger, end_of_input, trigger)
     return (alerts.read(spark, ALERT_SCHEMA)
             .select(F.lit("alert").alias("kind"), "user_id", F.col("ts_ms").alias("time_ms"), "event_count")
             .unionByName(daily.read(spark, "user_id string, day_end_ms long, event_count long")
@@ -451,7 +467,7 @@ INGEST_OUTPUT_SCHEMA = ("line_id long, user_id string, item_id string, category_
 
 
 def stream_ingest_behavior_log(spark: SparkSession, data_dir: str, root: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, trigger: str | None = None) -> DataFrame:
     """Continuously parse appended raw lines into events and quarantine, each line exactly once.
 
     The Parquet file sink records every committed micro-batch in its metadata
@@ -462,10 +478,12 @@ def stream_ingest_behavior_log(spark: SparkSession, data_dir: str, root: str | N
     output = f"{folder.root}/behavior_log"
     lines = stream_table(spark, data_dir, "behavior_lines", max_files_per_trigger)
     rows = ingest_output(event_log.classify_lines(lines))
-    query = (rows.writeStream.format("parquet").outputMode("append").partitionBy("status", "day")
-             .option("checkpointLocation", folder.checkpoint("ingest")).trigger(availableNow=True)
-             .start(output))
-    await_done(query)
+    writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("status", "day")
+              .option("checkpointLocation", folder.checkpoint("ingest")))
+    if trigger is None:
+        await_done(writer.trigger(availableNow=True).start(output))
+    else:
+        writer.trigger(processingTime=trigger).start(output)
     written = spark.read.schema(INGEST_OUTPUT_SCHEMA).parquet(output)
     return (written.where(F.col("status") == "accepted")
             .select("line_id", "user_id", "item_id", "category_id", "behavior", "ts_ms"))

@@ -111,3 +111,29 @@ def test_alert_feed_lines_appear_once(spark, scratch):
 def test_stream_over_empty_folder(spark, scratch, name):
     query, _, _ = CASES[name]
     assert query(spark, scratch).count() == 0
+
+
+def test_live_run_then_end_of_input(spark, scratch):
+    # Runs live on a short trigger while files arrive, stops, then ends the input.
+    query, sql, table = CASES["hot_items"]
+    path = data_dir("odd")
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    root = os.path.join(scratch, "job")
+    split_in_arrival_order(path, table, source, parts=4, last=2, copy_lag=0)
+    query(spark, source, root=root, trigger="1 second")
+    live = list(spark.streams.active)
+    assert len(live) == 2
+    try:
+        for _ in range(2):
+            for stream in live:
+                stream.processAllAvailable()
+        split_in_arrival_order(path, table, source, parts=4, first=2, copy_lag=0)
+        for _ in range(3):
+            for stream in live:
+                stream.processAllAvailable()
+    finally:
+        for stream in live:
+            stream.stop()
+    result = query(spark, source, root=root)
+    assert_same_result(result, duck(path), sql)
