@@ -8,9 +8,10 @@ end is still above the row's watermark.
 The prior maximum is a prefix maximum over the whole log, which a plain
 unpartitioned window would compute in a single task. Here it is computed in
 blocks instead: the arrival offsets are cut into ranges of about
-``rows_per_block`` rows, each block computes its own running maximum in parallel,
-and a small table of per-block maxima (one row per block) supplies what came
-before each block.
+``rows_per_block`` rows (more on very large inputs, so that there are at most
+2^20 blocks), each block computes its own running maximum in parallel, and a
+small table of per-block maxima (one row per block) supplies what came before
+each block.
 """
 
 from __future__ import annotations
@@ -50,6 +51,9 @@ def with_prior_max(events: DataFrame, order_col: str = "log_offset", ts_ms_col:
     if stats is None or not stats["n"]:
         return timed.withColumn("prior_max_ms", F.lit(None).cast("long"))
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    # Blocks grow with the input so that their table stays broadcastable and its
+    # single-partition running maximum stays small: at most 2^20 blocks.
+    rows_per_block = max(rows_per_block, math.ceil(n / MAX_BROADCAST_BLOCKS))
     width = max(1, math.ceil((hi - lo + 1) * rows_per_block / n))
     n_blocks = (hi - lo) // width + 1
 
