@@ -199,3 +199,17 @@ def test_text_export_round_trip(spark, scratch):
     events = event_log.accepted_events(classified).orderBy("ts_ms").collect()
     assert [(r.user_id, r.behavior, r.ts_ms) for r in events] == [("u1", "pv", 1511658000000),
                                                                   ("u2", "buy", 1511658001000)]
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from helpers import data_dir
+    from clickscope.__main__ import main
+
+    out = os.path.join(scratch, "visitors")
+    main(["visitors.hourly_distinct_users", data_dir("sf0.001"), out, "--master", "local[2]"])
+    written = spark.read.parquet(out)
+    assert written.columns == ["window_start_ms", "window_end_ms", "active_users"]
+    assert written.count() == 192
+    main(["hot_items.top_n_per_window", data_dir("sf0.001"), os.path.join(scratch, "top3"),
+          "--master", "local[2]", "--param", "n=3"])
+    assert spark.read.parquet(os.path.join(scratch, "top3")).agg({"rnk": "max"}).first()[0] == 3
