@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files clickscope.zip -m clickscope hot_items.hot_items /data/logs /data/out/trending
+    spark-submit --py-files clickscope.zip clickscope/__main__.py hot_items.hot_items /data/logs /data/out/trending
     python -m clickscope visitors.hourly_distinct_users /data/logs /data/out/visitors --conf spark.sql.shuffle.partitions=400
     python -m clickscope jobs.stream_hot_items /data/incoming /data/out/trending --param root=/shared/jobs/trending
 
