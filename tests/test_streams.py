@@ -137,3 +137,24 @@ def test_live_run_then_end_of_input(spark, scratch):
             stream.stop()
     result = query(spark, source, root=root)
     assert_same_result(result, duck(path), sql)
+
+
+def test_live_alerts_then_resume(spark, scratch):
+    # Alerts run live while files arrive, stop, and a later run resumes from the checkpoint.
+    query, sql, table = CASES["risk_alerts"]
+    path = data_dir("odd")
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    root = os.path.join(scratch, "job")
+    split_in_arrival_order(path, table, source, parts=3, last=1, copy_lag=0)
+    query(spark, source, root=root, trigger="1 second")
+    live = list(spark.streams.active)
+    try:
+        live[0].processAllAvailable()
+        split_in_arrival_order(path, table, source, parts=3, first=1, last=2, copy_lag=0)
+        live[0].processAllAvailable()
+    finally:
+        for stream in live:
+            stream.stop()
+    split_in_arrival_order(path, table, source, parts=3, first=2, copy_lag=0)
+    assert_same_result(query(spark, source, root=root), duck(path), sql)
