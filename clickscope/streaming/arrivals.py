@@ -31,8 +31,10 @@ def _max_present(*values):
 def stamp_batch(spark: SparkSession, batch: DataFrame, out: CommittedOutput, batch_id: int,
                 order_col: str, delay_ms: int) -> None:
     """Stamp one micro-batch (with ``ts_ms``) and commit it to ``out``."""
-    log = out.commits(spark).where(F.col("batch_id") <= batch_id)
-    earlier = F.col("batch_id") < batch_id
+    # Each commit record carries the running maxima up to its batch, so the
+    # previous batch's record is the seed.
+    log = out.commits(spark, [batch_id - 1, batch_id])
+    earlier = F.col("batch_id") == batch_id - 1
     seen = log.agg(F.max(F.when(F.col("batch_id") == batch_id, F.lit(1))).alias("done"),
                    F.max(F.when(earlier, F.col("max_ts_ms"))).alias("ts"),
                    F.max(F.when(earlier, F.col("max_order"))).alias("order")).first()

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 COMMIT_SCHEMA = "batch_id long, path string, committed_ms long, max_ts_ms long, max_order long"
+# Commit records are partitioned by batch_id // BATCHES_PER_BUCKET, so looking up
+# a few batches reads one or two small folders however long the stream has run.
+BATCHES_PER_BUCKET = 1024
 
 
 class CommittedOutput:
@@ -31,19 +34,23 @@ class CommittedOutput:
     def commits_path(self) -> str:
         return f"{self.root}/{COMMITS}"
 
-    def commits(self, spark: SparkSession) -> DataFrame:
-        """One row per committed batch (the first commit wins)."""
+    def commits(self, spark: SparkSession, batch_ids: list[int] | None = None) -> DataFrame:
+        """One row per committed batch (the first commit wins), optionally only ``batch_ids``."""
         try:
-            log = spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+            log = spark.read.schema(f"{COMMIT_SCHEMA}, bucket long").parquet(self.commits_path)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
             return spark.createDataFrame([], COMMIT_SCHEMA)
+        if batch_ids is not None:
+            buckets = sorted({b // BATCHES_PER_BUCKET for b in batch_ids})
+            log = log.where(F.col("bucket").isin(buckets) & F.col("batch_id").isin(list(batch_ids)))
+        log = log.drop("bucket")
         first = log.groupBy("batch_id").agg(F.min_by(F.struct(*log.columns), "committed_ms").alias("c"))
         return first.select("c.*")
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return bool(self.commits(spark).where(F.col("batch_id") == batch_id).limit(1).collect())
+        return bool(self.commits(spark, [batch_id]).limit(1).collect())
 
     def write(self, spark: SparkSession, batch_id: int, df: DataFrame,
               max_ts_ms: int | None = None, max_order: int | None = None, check: bool = True) -> bool:
@@ -59,8 +66,8 @@ class CommittedOutput:
             writer = writer.partitionBy(*self.partition_by)
         writer.save(path)
         record = spark.createDataFrame([(batch_id, path, int(time.time() * 1000), max_ts_ms, max_order)],
-                                       COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self.commits_path)
+                                       COMMIT_SCHEMA).withColumn("bucket", F.lit(batch_id // BATCHES_PER_BUCKET))
+        record.coalesce(1).write.mode("append").partitionBy("bucket").parquet(self.commits_path)
         return True
 
     def batch_glob(self) -> str:

@@ -221,7 +221,7 @@ def _sliding_job(spark: SparkSession, source_dir: str, folder: JobFolder, table:
 
 
 def _latest_path(spark: SparkSession, out: CommittedOutput, batch_id: int) -> str:
-    return out.commits(spark).where(F.col("batch_id") == batch_id).first()["path"]
+    return out.commits(spark, [batch_id]).first()["path"]
 
 
 def stream_sliding_item_views(spark: SparkSession, data_dir: str, delay_ms: int = HOT_ITEMS_DELAY_MS,
