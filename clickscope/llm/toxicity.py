@@ -8,6 +8,7 @@ texts, up to ``TRAINING_TEXTS`` per class, and scores every text in one pass.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,24 +18,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-NGRAM_SIZES = (4, 5)
+NGRAM_SIZES = (4, 5, 6)
 FEATURE_BITS = 20
 TRAINING_TEXTS = 3000
 # An n-gram counts as evidence when it is in this many training texts and this one-sided.
 LEAST_TEXTS = 3
-LEAST_LOG_RATIO = 1.0
-RIDGE = 1.0
+LEAST_LOG_RATIO = 2.0
+RIDGE = 0.3
 STEPS = 200
-SCAN_CHARS = 1 << 20
+SCAN_CHARS = 1 << 15
 
 
-@dataclass(frozen=True)
+@dataclass
 class ToxicityModel:
     """Log-odds of a text: ``bias`` plus the weights of its distinct n-grams."""
 
     weights: np.ndarray
     bias: float
 
+    @functools.cached_property
+    def known(self) -> np.ndarray:
+        return self.weights != 0
+
 
 def ngram_features(text: str) -> Iterator[np.ndarray]:
     """Hashed n-grams of the lower-cased text between two spaces, white space alike, a stretch at a time."""
@@ -42,17 +47,16 @@ def ngram_features(text: str) -> Iterator[np.ndarray]:
     for start in range(0, len(text), SCAN_CHARS):
         codes = np.frombuffer(text[start:start + SCAN_CHARS + max(NGRAM_SIZES) - 1].encode("utf-32-le", "replace"), "<u4")
         codes = np.where((codes >= 9) & (codes <= 13), np.uint32(32), codes)
-        for size in NGRAM_SIZES:
-            count = max(0, len(codes) - size + 1)
-            hashed = np.full(count, size, np.uint32)
-            for k in range(size):
-                hashed = (hashed ^ codes[k:k + count]) * np.uint32(0x9E3779B1)
-                hashed ^= hashed >> np.uint32(15)
-            yield hashed >> np.uint32(32 - FEATURE_BITS)
+        hashed = np.full(len(codes), 1, np.uint32)
+        for size in range(1, min(len(codes), max(NGRAM_SIZES)) + 1):
+            hashed = (hashed[:len(codes) - size + 1] ^ codes[size - 1:]) * np.uint32(0x9E3779B1)
+            hashed ^= hashed >> np.uint32(15)
+            if size in NGRAM_SIZES:
+                yield hashed >> np.uint32(32 - FEATURE_BITS)
 
 
 def text_log_odds(text: str, model: ToxicityModel) -> float:
-    known = [found[model.weights[found] != 0] for found in ngram_features(text)]
+    known = [np.empty(0, np.uint32), *(found[model.known[found]] for found in ngram_features(text))]
     return model.bias + float(model.weights[np.unique(np.concatenate(known))].sum())
 
 
@@ -109,7 +113,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(np.concatenate(list(ngram_features(text.as_py())))).astype(np.int32) for text in batch.column("text")]
+            found = [np.unique(np.concatenate([np.empty(0, np.uint32), *ngram_features(text.as_py())])).astype(np.int32) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("is_toxic"), pa.array(found, pa.list_(pa.int32()))], ["is_toxic", "features"])
 
     rows = sample.select("is_toxic", "text").mapInArrow(features, "is_toxic boolean, features array<int>").toArrow()
