@@ -43,8 +43,8 @@ PASSAGE_BYTES = 50
 # Every difference modulo PERIOD is a difference of two of these residues.
 PERIOD = 21
 COVER = (3, 6, 7, 12, 14)
-BLOCK_BYTES = 8 << 20
-NAMES_PER_TASK = 1 << 22
+BLOCK_BYTES = 4 << 20
+NAMES_PER_TASK = 1 << 21
 # Bits of a tuple's name beyond the logarithm of their number: a false repeat in 2^7.
 SPARE_BITS = 7
 
@@ -143,8 +143,8 @@ def _answer_repeats(names: pd.DataFrame) -> pd.DataFrame:
     """Which tuple names other blocks have as well."""
     lists = [unpack_sorted(packed) for packed in names["names"]]
     merged = np.sort(np.concatenate(lists))
-    shared = merged[1:][merged[1:] == merged[:-1]]
-    bits = [np.packbits(np.isin(own, shared, kind="sort")).tobytes() for own in lists]
+    shared = np.append(merged[1:][merged[1:] == merged[:-1]], np.uint64(2**64 - 1))
+    bits = [np.packbits(shared[np.searchsorted(shared[:-1], own)] == own).tobytes() for own in lists]
     return pd.DataFrame({"block": names["block"], "range": names["range"], "count": [len(x) for x in lists], "bits": bits})
 
 
@@ -184,7 +184,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, length: int = PASSAG
                          .withColumn("block", F.monotonically_increasing_id()), f"{run}/blocks")
     total = blocks.agg(F.sum(F.element_at("offsets", -1))).first()[0] or 0
     sampled = max(2, total * len(COVER) // PERIOD)
-    bits = min(64, math.ceil(math.log2(sampled)) + SPARE_BITS)
+    bits = min(63, math.ceil(math.log2(sampled)) + SPARE_BITS)
     range_bits = max(0, math.ceil(math.log2(sampled / NAMES_PER_TASK)))
     answer = "block long, range long, count long, bits binary"
 
