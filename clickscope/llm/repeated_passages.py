@@ -11,7 +11,8 @@ further than that:
 2. Blocks sort the tuples' names and send them, coded by their gaps, to the tasks
    that own a range of names. These merge them and answer with one bit per name:
    whether other blocks have it too. Unique names drop out.
-3. The remaining suffixes, those next to a repeated tuple, are sorted by the name of
+3. Whole copies of a smaller document are found the same way and removed at once. The
+   remaining suffixes, those next to a repeated tuple, are sorted by the name of
    their first ``length`` bytes and merged likewise, now with the smallest document
    of each name; the answer is whether a smaller document lies in another block.
 4. Blocks turn the answers into removed spans.
@@ -26,11 +27,13 @@ sends a name once.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +48,8 @@ PERIOD = 21
 COVER = (3, 6, 7, 12, 14)
 BLOCK_BYTES = 4 << 20
 NAMES_PER_TASK = 1 << 21
-# Bits of a tuple's name beyond the logarithm of their number: a false repeat in 2^7.
-SPARE_BITS = 7
+# Bits of a tuple's name beyond the logarithm of their number: a false repeat in 2^9.
+SPARE_BITS = 9
 
 
 class Block:
@@ -75,23 +78,38 @@ class Block:
         positions = self.fitting(grid[grid < self.size], length - PERIOD + 1)
         return positions, self.names(positions, length - PERIOD + 1) >> np.uint64(64 - bits)
 
-    def repeated(self, length: int, bits: int, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        """Positions that may start a repeat of ``length`` bytes, and the names of these."""
+    def repeated(self, length: int, bits: int, answers: list[dict], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions that may start a repeat of ``length`` bytes, and the names of these, outside of ``copies``."""
         positions, tuples = self.sample(length, bits)
         ordered = np.sort(tuples)
         again = ordered[1:][ordered[1:] == ordered[:-1]]
         distinct = ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))] if len(ordered) else ordered
         shared = np.concatenate((distinct[read_answers(answers, len(distinct))], again))
-        # A table of low name bits may let a few unique tuples through; it misses none.
-        low = np.uint64((1 << 23) - 1)
-        table = np.zeros(1 << 23, bool)
+        shared = np.append(np.sort(shared), np.uint64(2**64 - 1))
+        # A table of low name bits leaves few tuples to look up.
+        low = np.uint64((1 << 22) - 1)
+        table = np.zeros(1 << 22, bool)
         table[shared & low] = True
+        likely = np.flatnonzero(table[tuples & low])
+        likely = likely[shared[np.searchsorted(shared[:-1], tuples[likely])] == tuples[likely]]
         hits = np.zeros(self.size + PERIOD + 1, np.int32)
-        hits[positions[table[tuples & low]] + 1] = 1
+        hits[positions[likely] + 1] = 1
         np.cumsum(hits, out=hits)
         starts = self.fitting(np.flatnonzero(hits[PERIOD:self.size + PERIOD] > hits[:self.size]), length)
+        starts = starts[~copies[self.document[starts]]]
         return starts, self.names(starts, length)
 
+    def whole_texts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ascending distinct names of whole texts, the first document of each, and each document's place among them."""
+        bounds = self.offsets.tolist()
+        names = [xxhash.xxh3_64_intdigest(self.data[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return np.unique(np.array(names, np.uint64), return_index=True, return_inverse=True)
+
+    def copies(self, answers: list[dict]) -> np.ndarray:
+        """Which documents repeat the whole text of one with a smaller id."""
+        names, first, place = self.whole_texts()
+        return read_answers(answers, len(names))[place] | (self.ids > self.ids[first][place])
+
 
 def read_answers(answers: list[dict], count: int) -> np.ndarray:
     """One boolean per name from the answers of all ranges, in order of the ranges."""
@@ -110,6 +128,15 @@ def _by_range(names: np.ndarray, bits: int, range_bits: int) -> Iterator[tuple[i
         yield int(owners[start]), slice(start, end)
 
 
+def _with_documents(block: int, names: np.ndarray, documents: np.ndarray, range_bits: int) -> pa.RecordBatch:
+    """One row per range of ascending 64-bit names, with the smallest document of each name."""
+    return pa.RecordBatch.from_pylist(
+        [{"block": block, "range": r, "names": pack_sorted(names[part]), "lowest": int(documents[part].min()),
+          "documents": pack_numbers((documents[part] - documents[part].min()).view(np.uint64))}
+         for r, part in _by_range(names, 64, range_bits)],
+        pa.schema([("block", pa.int64()), ("range", pa.int64()), ("names", pa.binary()), ("lowest", pa.int64()), ("documents", pa.binary())]))
+
+
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[dict, Block]]:
     for row in range(batch.num_rows):
         values = {name: batch.column(name)[row].as_py() for name in batch.schema.names if name != "payload"}
@@ -152,7 +179,8 @@ def _answer_smaller(names: pd.DataFrame) -> pd.DataFrame:
     """Which passage names a smaller document of another block has."""
     lists = [unpack_sorted(packed) for packed in names["names"]]
     merged = np.concatenate(lists)
-    documents = np.concatenate([unpack_numbers(packed) for packed in names["documents"]]).view(np.int64)
+    documents = np.concatenate([unpack_numbers(packed).view(np.int64) + lowest
+                                for packed, lowest in zip(names["documents"], names["lowest"], strict=True)])
     order = np.argsort(merged)
     merged, sorted_documents = merged[order], documents[order]
     first = np.concatenate(([True], merged[1:] != merged[:-1]))
@@ -163,6 +191,15 @@ def _answer_smaller(names: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"block": names["block"], "range": names["range"], "count": [len(x) for x in lists], "bits": bits})
 
 
+def _stored(spark: SparkSession, blocks: DataFrame, path: str) -> DataFrame:
+    """Write blocks bucketed by their number, so that joins with their answers don't shuffle them."""
+    table = f"blocks_{uuid.uuid4().hex}"
+    blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option("path", path).saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the name only; the files stay
+    return stored
+
+
 def repeated_passages(spark: SparkSession, docs: DataFrame, length: int = PASSAGE_BYTES, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_bytes, spans, kept``.
@@ -180,12 +217,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, length: int = PASSAG
     run = new_run_dir(spark, "repeated-passages")
     lowest = F.lit(-2**63).cast("long")
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), lowest).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    blocks = materialize(spark, texts.mapInArrow(_store_blocks, "ids array<long>, offsets array<long>, payload binary")
-                         .withColumn("block", F.monotonically_increasing_id()), f"{run}/blocks")
+    blocks = _stored(spark, texts.mapInArrow(_store_blocks, "ids array<long>, offsets array<long>, payload binary")
+                     .withColumn("block", F.monotonically_increasing_id()), f"{run}/blocks")
     total = blocks.agg(F.sum(F.element_at("offsets", -1))).first()[0] or 0
     sampled = max(2, total * len(COVER) // PERIOD)
     bits = min(63, math.ceil(math.log2(sampled)) + SPARE_BITS)
     range_bits = max(0, math.ceil(math.log2(sampled / NAMES_PER_TASK)))
+    text_range_bits = max(0, range_bits - 8)
     answer = "block long, range long, count long, bits binary"
 
     def send_tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,37 +233,42 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, length: int = PASSAG
                 sent = [{"block": row["block"], "range": r, "names": pack_sorted(names[part])} for r, part in _by_range(names, bits, range_bits)]
                 yield pa.RecordBatch.from_pylist(sent, pa.schema([("block", pa.int64()), ("range", pa.int64()), ("names", pa.binary())]))
 
+    def send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in _blocks(batch):
+                names, first, _ = block.whole_texts()
+                yield _with_documents(row["block"], names, block.ids[first], text_range_bits)
+
     def send_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = pa.schema([("block", pa.int64()), ("range", pa.int64()), ("names", pa.binary()), ("documents", pa.binary())])
         for batch in batches:
             for row, block in _blocks(batch):
-                starts, names = block.repeated(length, bits, row["tuples"])
+                starts, names = block.repeated(length, bits, row["tuples"], block.copies(row["texts"]))
                 names, first = np.unique(names, return_index=True)
-                documents = block.ids[block.document[starts[first]]]
-                yield pa.RecordBatch.from_pylist([
-                    {"block": row["block"], "range": r, "names": pack_sorted(names[part]), "documents": pack_numbers(documents[part].view(np.uint64))}
-                    for r, part in _by_range(names, 64, range_bits)], kinds)
+                yield _with_documents(row["block"], names, block.ids[block.document[starts[first]]], range_bits)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in _blocks(batch):
-                yield _remove_repeats(block, length, *block.repeated(length, bits, row["tuples"]), row["passages"])
+                copies = block.copies(row["texts"])
+                yield _remove_repeats(block, length, *block.repeated(length, bits, row["tuples"], copies), row["passages"], copies)
 
     def answers(name: str, df: DataFrame) -> DataFrame:
         stored = materialize(spark, df, f"{run}/{name}")
         return stored.groupBy("block").agg(F.collect_list(F.struct("range", "count", "bits")).alias(name))
 
+    named = "block long, range long, names binary, lowest long, documents binary"
     tuples = answers("tuples", blocks.mapInArrow(send_tuples, "block long, range long, names binary")
                      .groupBy("range").applyInPandas(_answer_repeats, answer))
-    known = blocks.join(tuples, "block", "left")
-    passages = answers("passages", known.mapInArrow(send_passages, "block long, range long, names binary, documents binary")
-                       .groupBy("range").applyInPandas(_answer_smaller, answer))
+    texts = answers("texts", blocks.mapInArrow(send_texts, named).groupBy("range").applyInPandas(_answer_smaller, answer))
+    known = blocks.join(tuples, "block", "left").join(texts, "block", "left")
+    passages = answers("passages", known.mapInArrow(send_passages, named).groupBy("range").applyInPandas(_answer_smaller, answer))
     return (known.join(passages, "block", "left")
             .mapInArrow(remove, "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary")
             .withColumn("doc_id", F.nullif("doc_id", lowest)))
 
 
-def _remove_repeats(block: Block, length: int, starts: np.ndarray, names: np.ndarray, answers: list[dict]) -> pa.RecordBatch:
+def _remove_repeats(block: Block, length: int, starts: np.ndarray, names: np.ndarray, answers: list[dict],
+                    copies: np.ndarray) -> pa.RecordBatch:
     """Spans and remaining bytes of each document of a block."""
     distinct, first, place = np.unique(names, return_index=True, return_inverse=True)
     owners = block.ids[block.document[starts]]
@@ -234,6 +277,7 @@ def _remove_repeats(block: Block, length: int, starts: np.ndarray, names: np.nda
     change[starts[covered]] += 1
     change[starts[covered] + length] -= 1
     removed = np.cumsum(change[:-1]) > 0
+    removed |= (copies & (np.diff(block.offsets) >= length))[block.document]
     edges = np.zeros(block.size + 1, bool)
     edges[block.offsets] = True
     begin = np.flatnonzero(removed & (edges[:-1] | ~np.concatenate(([False], removed[:-1]))))
