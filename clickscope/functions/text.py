@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 ACTIVE_USERS_FORMAT = "Window: %d ~ %d | Active Users: %d"
 ALERT_FORMAT = "[RISK DETECTED] Time:%d | User:%s | Action: Threshold Exceeded (%d)"
 DAILY_FORMAT = "%s,%d"
+# 400 years of the Gregorian calendar, and the starts of the years 1 and 9900.
+CYCLE_MS = 146_097 * 86_400_000
+YEAR_1_MS, YEAR_9900_MS = -62_135_596_800_000, 250_246_022_400_000
 LEADERBOARD_RULE = "=" * 40
 LEADERBOARD_LINE_FORMAT = "No.%d:  ItemID=%s  Views=%d\n"
 
@@ -41,15 +44,22 @@ def wall_clock(ts_ms: str | Column, zone: str = "UTC") -> Column:
 
     Computed on a zone-less timestamp, so the session time zone plays no part.
     The fraction prints like ``java.sql.Timestamp``: ``.0`` for whole seconds,
-    otherwise the milliseconds without trailing zeros.
+    otherwise the milliseconds without trailing zeros. The calendar repeats every
+    400 years, so times past 9999, which a timestamp may not hold, are formatted in
+    an equivalent year and get their own year in full.
     """
     ms = _col(ts_ms)
-    utc = F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    cycles = F.when((ms >= F.lit(YEAR_1_MS)) & (ms < F.lit(YEAR_9900_MS)), F.lit(0).cast("long")).otherwise(
+        F.round((ms - F.pmod(ms, F.lit(CYCLE_MS))) / F.lit(CYCLE_MS)).cast("long"))
+    near = ms - cycles * F.lit(CYCLE_MS)
+    utc = F.timestamp_add("MILLISECOND", near, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     local = utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    year = (F.year(local) + cycles * F.lit(400)).cast("string")
     frac = F.pmod(ms, F.lit(1000))
     frac_text = F.when(frac == 0, F.lit("0")).otherwise(
         F.regexp_replace(F.lpad(frac.cast("string"), 3, "0"), "0+$", ""))
-    return F.concat(F.date_format(local, "yyyy-MM-dd HH:mm:ss"), F.lit("."), frac_text)
+    return F.concat(F.when(F.length(year) < 4, F.lpad(year, 4, "0")).otherwise(year),
+                    F.date_format(local, "-MM-dd HH:mm:ss"), F.lit("."), frac_text)
 
 
 def leaderboards(ranked: DataFrame, window_col: str = "window_end_ms", rank_col: str = "rnk",
@@ -66,5 +76,5 @@ def leaderboards(ranked: DataFrame, window_col: str = "window_end_ms", rank_col:
         LEADERBOARD_LINE_FORMAT, e["r"], e["k"], e["v"])), "")
     return (ranked.groupBy(window_col).agg(entries.alias("entries"))
             .select(window_col, F.concat(
-                F.lit(LEADERBOARD_RULE + "\n" + "Window End: "), wall_clock(window_col, zone), F.lit("\n"),
-                body, F.lit(LEADERBOARD_RULE + "\n")).alias("report")))
+                F.lit(f"{LEADERBOARD_RULE}\nWindow End: "), wall_clock(window_col, zone), F.lit("\n"),
+                body, F.lit(f"{LEADERBOARD_RULE}\n")).alias("report")))

@@ -33,12 +33,12 @@ def ms_to_timestamp(ts_ms: str | Column) -> Column:
 def floor_to(ts_ms: str | Column, unit_ms: int) -> Column:
     """Largest multiple of ``unit_ms`` not above the time (floors before 1970 too)."""
     c = _col(ts_ms)
-    return c - F.pmod(c, F.lit(unit_ms))
+    return F.try_subtract(c, F.pmod(c, F.lit(unit_ms)))
 
 
 def next_boundary(ts_ms: str | Column, unit_ms: int) -> Column:
-    """Smallest multiple of ``unit_ms`` strictly after the time."""
-    return floor_to(ts_ms, unit_ms) + F.lit(unit_ms)
+    """Smallest multiple of ``unit_ms`` strictly after the time; null where that leaves 64 bits."""
+    return F.try_add(floor_to(ts_ms, unit_ms), F.lit(unit_ms))
 
 
 def day_start(ts_ms: str | Column) -> Column:
@@ -67,7 +67,7 @@ def sliding_window_ends(ts_ms: str | Column, size_ms: int, slide_ms: int) -> Col
     if size_ms <= 0 or slide_ms <= 0 or size_ms % slide_ms:
         raise ValueError("window size must be a positive multiple of the slide")
     first = next_boundary(ts_ms, slide_ms)
-    return F.sequence(first, first + F.lit(size_ms - slide_ms), F.lit(slide_ms))
+    return F.sequence(first, F.try_add(first, F.lit(size_ms - slide_ms)), F.lit(slide_ms))
 
 
 def interval(ms: int) -> str:

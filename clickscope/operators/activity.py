@@ -79,7 +79,7 @@ def threshold_alerts(events: DataFrame, threshold: int = DEFAULT_THRESHOLD,
 def flagged_user_days(events: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """User-days that reached ``threshold``: ``user_id, day_end_ms, event_count, alert_ts_ms``."""
     crossed = threshold_crossings(per_second_counts(events), threshold)
-    return crossed.select("user_id", (F.col("period_start_ms") + F.lit(t.DAY_MS)).alias("day_end_ms"),
+    return crossed.select("user_id", F.try_add(F.col("period_start_ms"), F.lit(t.DAY_MS)).alias("day_end_ms"),
                           F.col("total").alias("event_count"), F.col("ts_ms").alias("alert_ts_ms"))
 
 

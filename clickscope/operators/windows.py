@@ -51,7 +51,7 @@ def sliding_counts(events: DataFrame, keys: str | list[str] = "item_id",
         # sequence(start, stop, step) stays in generated code; a lambda would not.
         first = F.col("pane_end_ms")
         fanned = panes.select(*keys, "_n", F.explode(F.sequence(
-            first, first + F.lit((n_windows - 1) * slide_ms), F.lit(slide_ms))).alias("window_end_ms"))
+            first, F.try_add(first, F.lit((n_windows - 1) * slide_ms)), F.lit(slide_ms))).alias("window_end_ms"))
         counts = fanned.groupBy(*keys, "window_end_ms").agg(F.sum("_n").alias(count_col))
     else:
         fanned = events.select(
@@ -80,7 +80,7 @@ def distinct_per_window(events: DataFrame, value_col: str, ts_ms_col: str = "ts_
     start = t.floor_to(ts_ms_col, size_ms)
     return (events.groupBy(start.alias("window_start_ms"))
             .agg(F.countDistinct(value_col).alias(count_col))
-            .select("window_start_ms", (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+            .select("window_start_ms", F.try_add(F.col("window_start_ms"), F.lit(size_ms)).alias("window_end_ms"),
                     count_col))
 
 
@@ -95,5 +95,5 @@ def approx_distinct_per_window(events: DataFrame, value_col: str, ts_ms_col: str
     start = t.floor_to(ts_ms_col, size_ms)
     return (events.groupBy(start.alias("window_start_ms"))
             .agg(F.approx_count_distinct(value_col, rsd=relative_sd).cast("double").alias(count_col))
-            .select("window_start_ms", (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+            .select("window_start_ms", F.try_add(F.col("window_start_ms"), F.lit(size_ms)).alias("window_end_ms"),
                     count_col))

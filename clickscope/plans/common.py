@@ -29,5 +29,5 @@ def feed_location(spark: SparkSession, feed: str, given: str | None = None) -> s
 
 
 def report_location(spark: SparkSession, report: str, given: str | None = None) -> str:
-    """Where a replaceable report lives: ``given``, or one stable root whose newest version is current."""
+    """Where a replaceable report lives: ``given``, or one stable folder per report that the next run replaces."""
     return given.rstrip("/") if given else f"{work_dir(spark)}/clickscope/reports/{report}"

@@ -3,9 +3,9 @@
 One pass classifies every line and writes both outputs in a single Parquet
 write partitioned by ``status`` and UTC ``day``: accepted events land under
 ``status=accepted/day=YYYY-MM-DD`` (so day filters prune files) and rejected lines,
-with their reason, under ``status=rejected``. Each run writes a new version of
-the output root and publishes it when complete; readers see the newest, so a
-rerun replaces the previous output as a whole.
+with their reason, under ``status=rejected``. Times outside the years 1 to 9999 (an
+export in milliseconds, say) have no calendar day and share one folder. The output
+takes its place when complete, so a rerun replaces the previous one as a whole.
 """
 
 from __future__ import annotations
@@ -13,11 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.plans.common import run_dir
-from clickscope.sources import event_log, sinks, tables
+from clickscope.functions.time import DAY_MS
+from clickscope.plans.common import report_location
+from clickscope.session import ensure_utc
+from clickscope.sources import event_log, folders, tables
 
 EVENT_COLUMNS = ["line_id", "user_id", "item_id", "category_id", "behavior", "ts_ms"]
 REJECT_COLUMNS = ["line_id", "line", "reason"]
+WRITTEN_SCHEMA = ("line_id long, user_id string, item_id string, category_id string, behavior string, "
+                  "ts_ms long, line string, reason string, status string, day date")
+
+
+# Days since 1970 of 0001-01-01 and 9999-12-31.
+FIRST_DAY, LAST_DAY = -719162, 2932896
 
 
 class RejectedLineError(ValueError):
@@ -25,10 +33,10 @@ class RejectedLineError(ValueError):
 
 
 def utc_day(ts_ms: str | Column) -> Column:
-    """The UTC calendar day of an epoch-ms time, without the session time zone."""
+    """The UTC calendar day of an epoch-ms time, or null outside the years 1 to 9999."""
     ms = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
-    return F.to_date(F.timestamp_add("MILLISECOND", ms,
-                                     F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+    days = F.floor(ms / F.lit(DAY_MS))
+    return F.when(days.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(days.try_cast("int")))
 
 
 def ingest_output(classified: DataFrame) -> DataFrame:
@@ -42,8 +50,8 @@ def ingest_output(classified: DataFrame) -> DataFrame:
         F.when(accepted, utc_day("ts_ms")).alias("day"))
 
 
-def run_ingest(spark: SparkSession, lines: DataFrame, out_root: str, strict: bool = False) -> str:
-    """Classify ``lines`` and write events and quarantine as a new version of ``out_root``.
+def run_ingest(spark: SparkSession, lines: DataFrame, out_root: str, strict: bool = False) -> None:
+    """Classify ``lines`` and write events and quarantine as the whole content of ``out_root``.
 
     Strict mode checks for a rejected line first and fails before writing
     anything; the check stops at the first reject it finds.
@@ -54,39 +62,36 @@ def run_ingest(spark: SparkSession, lines: DataFrame, out_root: str, strict: boo
         if first:
             row = first[0]
             raise RejectedLineError(f"line {row['line_id']} rejected ({row['reason']}): {row['line']!r}")
-    version = sinks.new_version_dir(out_root)
-    ingest_output(classified).write.mode("errorifexists").partitionBy("status", "day").parquet(version)
-    sinks.publish_version(spark, out_root, version)
-    return version
+    staged = folders.staging_path(out_root)
+    # Rows of one day meet before the write, so a day has few files; Spark splits large days.
+    (ingest_output(classified).hint("rebalance", "status", "day")
+     .write.mode("errorifexists").partitionBy("status", "day").parquet(staged))
+    folders.put_in_place(spark, staged, out_root)
 
 
 def read_events(spark: SparkSession, out_root: str) -> DataFrame:
     """The current typed event table of an ingest root (with its ``day`` partition column)."""
-    return spark.read.parquet(f"{sinks.current_version(spark, out_root)}/status=accepted")
+    return spark.read.schema(WRITTEN_SCHEMA).parquet(out_root).where("status = 'accepted'").drop("line", "reason", "status")
 
 
 def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
     """The current quarantine of an ingest root."""
-    path = f"{sinks.current_version(spark, out_root)}/status=rejected"
-    try:
-        return spark.read.parquet(path).select(*REJECT_COLUMNS)
-    except Exception as err:  # no rejected line in this version
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], "line_id long, line string, reason string")
+    return spark.read.schema(WRITTEN_SCHEMA).parquet(out_root).where("status = 'rejected'").select(*REJECT_COLUMNS)
 
 
 def ingest_behavior_log(spark: SparkSession, data_dir: str, out_root: str | None = None,
                         strict: bool = False) -> DataFrame:
     """Ingest ``behavior_lines`` of ``data_dir``; returns the accepted events as written."""
-    root = out_root or f"{run_dir(spark, 'ingest', None)}/behavior_log"
+    ensure_utc(spark)
+    root = report_location(spark, "behavior_log", out_root)
     run_ingest(spark, tables.read_behavior_lines(spark, data_dir), root, strict)
     return read_events(spark, root).select(*EVENT_COLUMNS)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Ingest ``behavior_lines`` of ``data_dir``; returns the quarantined lines as written."""
-    root = out_root or f"{run_dir(spark, 'ingest', None)}/behavior_log"
+    ensure_utc(spark)
+    root = report_location(spark, "behavior_log_rejects", out_root)
     run_ingest(spark, tables.read_behavior_lines(spark, data_dir), root)
     return read_rejects(spark, root)
 

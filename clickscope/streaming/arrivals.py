@@ -64,7 +64,7 @@ def stamp_batch(spark: SparkSession, batch: DataFrame, out: CommittedOutput, bat
     stamped = stamped.withColumn("wm_ms", F.col("prior_max_ms") - F.lit(delay_ms))
     top = order_stats(timed, order_col) if stats is None else stats
     out.write(spark, batch_id, stamped, max_ts_ms=_max_present(seed_ts, top["max_ts"]),
-              max_order=_max_present(seed_order, top["hi"]), check=False)
+              max_order=_max_present(seed_order, top["hi"]))
 
 
 def start_arrivals(spark: SparkSession, source: DataFrame, out: CommittedOutput, checkpoint: str,

@@ -1,20 +1,21 @@
 """Exactly-once outputs of ``foreachBatch`` writers.
 
-A micro-batch may be replayed after a failure. Each batch's output is written
-to a fresh attempt folder and then recorded in the output's ``_commits`` table;
-a batch already recorded is skipped on replay, and readers take one committed
-attempt per batch. Nothing is deleted: an attempt that never committed is
-simply never read.
+A micro-batch may be replayed after a failure. Each attempt is written to a hidden
+folder, and renaming it to the batch's own folder is the commit: a replay runs in
+full, which keeps Spark's state and later outputs right, but finds the folder in
+place and leaves it. Readers, streams among them, see finished batches only.
+``_commits`` notes the running maxima of each batch for the next one.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.sources import folders
+
 COMMITS = "_commits"
 COMMIT_SCHEMA = "batch_id long, path string, committed_ms long, max_ts_ms long, max_order long"
 # Commit records are partitioned by batch_id // BATCHES_PER_BUCKET, so looking up
@@ -49,29 +50,26 @@ class CommittedOutput:
         first = log.groupBy("batch_id").agg(F.min_by(F.struct(*log.columns), "committed_ms").alias("c"))
         return first.select("c.*")
 
-    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return bool(self.commits(spark, [batch_id]).limit(1).collect())
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.root}/batch-{batch_id:012d}"
 
     def write(self, spark: SparkSession, batch_id: int, df: DataFrame,
-              max_ts_ms: int | None = None, max_order: int | None = None, check: bool = True) -> bool:
-        """Write one batch unless it is already committed; returns whether it wrote.
-
-        ``check=False`` skips the lookup when the caller has just made it.
-        """
-        if check and self.is_committed(spark, batch_id):
-            return False
-        path = f"{self.root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+              max_ts_ms: int | None = None, max_order: int | None = None) -> None:
+        """Run one batch and commit it, unless an earlier attempt did."""
+        path = self.batch_path(batch_id)
+        staged = folders.staging_path(path)
         writer = df.write.format(self.fmt)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.save(path)
+        writer.save(staged)
+        if not folders.exists(spark, path):
+            folders.move(spark, staged, path)
         record = spark.createDataFrame([(batch_id, path, int(time.time() * 1000), max_ts_ms, max_order)],
                                        COMMIT_SCHEMA).withColumn("bucket", F.lit(batch_id // BATCHES_PER_BUCKET))
         record.coalesce(1).write.mode("append").partitionBy("bucket").parquet(self.commits_path)
-        return True
 
     def batch_glob(self) -> str:
-        """Glob of every attempt folder, for a file stream reading this output."""
+        """Glob of every finished batch, for a file stream reading this output."""
         return f"{self.root}/batch-*"
 
     def read(self, spark: SparkSession, schema=None, commits_where=None) -> DataFrame:

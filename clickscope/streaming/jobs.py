@@ -22,11 +22,11 @@ stands, which grows as windows close.
 
 Risk alerts need no window: an ``applyInPandasWithState`` function keeps each
 user's count per UTC day, alerts in the micro-batch where the threshold is
-reached, and drops the counts once the watermark is a day past the day's end.
+reached. Counts have no timeout, so a row of any age still counts.
 State is grouped by (hash bucket of the user, day), so one vectorised Python
 call serves many users instead of one call per user-day.
-Rows more than three days behind the latest event time are dropped by Spark
-before the state function sees them.
+Before grouping, each Arrow batch keeps only the first rows of a user-day that could
+still matter, so one very active user sends few rows to the state function.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ from clickscope.functions import time as t
 from clickscope.operators import activity
 from clickscope.operators.ranking import top_n
 from clickscope.operators.watermark import sliding_counts_within_watermark, within_watermark
-from clickscope.plans.ingest import ingest_output
+from clickscope.plans.ingest import WRITTEN_SCHEMA, ingest_output, utc_day
 from clickscope.session import ensure_utc, new_run_dir
 from clickscope.sources import event_log, sinks
 from clickscope.sources.tables import stream_table
@@ -64,9 +64,6 @@ SLIDE_MS = 5 * t.MINUTE_MS
 HOT_ITEMS_DELAY_MS = 5_000
 ACTIVE_USERS_DELAY_MS = 0
 DAILY_DELAY_MS = 1_000
-# Lateness the alert query tolerates: Spark drops rows behind the watermark before
-# a state function sees them, so the delay covers the log's slowest clocks.
-ALERT_LATENESS_MS = 3 * t.DAY_MS
 DEFAULT_THRESHOLD = activity.DEFAULT_THRESHOLD
 
 
@@ -195,9 +192,9 @@ def _sliding_job(spark: SparkSession, source_dir: str, folder: JobFolder, table:
             return
         ranked = top_n(counts, "window_end_ms", "views", key, n)
         ranked = ranked.select("window_start_ms", "window_end_ms", "rnk", key, "views")
-        if result.write(spark, batch_id, ranked) and feed:
-            boards = text.leaderboards(spark.read.parquet(_latest_path(spark, result, batch_id)),
-                                       key_col=key)
+        result.write(spark, batch_id, ranked)
+        if feed:
+            boards = text.leaderboards(spark.read.parquet(result.batch_path(batch_id)), key_col=key)
             feed_out.write(spark, batch_id, boards.orderBy("window_end_ms").select(F.col("report").alias("value")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -220,10 +217,6 @@ def _sliding_job(spark: SparkSession, source_dir: str, folder: JobFolder, table:
     return result, feed_out
 
 
-def _latest_path(spark: SparkSession, out: CommittedOutput, batch_id: int) -> str:
-    return out.commits(spark, [batch_id]).first()["path"]
-
-
 def stream_sliding_item_views(spark: SparkSession, data_dir: str, delay_ms: int = HOT_ITEMS_DELAY_MS,
                               root: str | None = None, max_files_per_trigger: int | None = None,
                               end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
@@ -277,10 +270,10 @@ def stream_active_users(spark: SparkSession, data_dir: str, delay_ms: int = ACTI
     keep = (F.col("behavior") == "pv") & F.col("user_id").isNotNull()
 
     def publish(hourly: DataFrame, batch_id: int) -> None:
-        if result.write(spark, batch_id, hourly):
-            written = spark.read.parquet(_latest_path(spark, result, batch_id))
-            feed_out.write(spark, batch_id, written.orderBy("window_start_ms")
-                           .select(text.active_users_line().alias("value")))
+        result.write(spark, batch_id, hourly)
+        written = spark.read.parquet(result.batch_path(batch_id))
+        feed_out.write(spark, batch_id, written.orderBy("window_start_ms")
+                       .select(text.active_users_line().alias("value")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         hourly = (batch.groupBy(*_window_bounds(batch))
@@ -319,12 +312,10 @@ def _daily_job(spark: SparkSession, data_dir: str, folder: JobFolder, delay_ms:
     keep = F.col("user_id").isNotNull()
 
     def publish(daily: DataFrame, batch_id: int) -> None:
-        if result.write(spark, batch_id, daily):
-            written = spark.read.parquet(_latest_path(spark, result, batch_id))
-            day = F.date_format(F.timestamp_add("MILLISECOND", F.col("day_end_ms") - F.lit(t.DAY_MS),
-                                                F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
-                                "yyyy-MM-dd")
-            lines.write(spark, batch_id, written.select(text.daily_line().alias("value"), day.alias("day")))
+        result.write(spark, batch_id, daily)
+        written = spark.read.parquet(result.batch_path(batch_id))
+        day = utc_day(F.col("day_end_ms") - F.lit(t.DAY_MS))
+        lines.write(spark, batch_id, written.select(text.daily_line().alias("value"), day.alias("day")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         publish(batch.select("user_id", F.unix_millis(F.col("window.end")).alias("day_end_ms"),
@@ -371,13 +362,7 @@ DEFAULT_STATE_BUCKETS = 256
 
 def _alert_state(threshold: int):
     """State function over one (user bucket, UTC day): each user's event count, capped at the threshold."""
-    keep_for_ms = 2 * t.DAY_MS
-
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        day_start_ms = int(key[1])
-        if state.hasTimedOut:
-            state.remove()
-            return
         if state.exists:
             users, counts = state.get
             known = pd.Series(list(counts), index=list(users), dtype="int64")
@@ -395,29 +380,35 @@ def _alert_state(threshold: int):
         totals = known.add(rows.groupby("user_id", sort=False).size(), fill_value=0)
         totals = totals.clip(upper=threshold).astype("int64")
         state.update((totals.index.tolist(), totals.tolist()))
-        state.setTimeoutTimestamp(max(day_start_ms + keep_for_ms, int(state.getCurrentWatermarkMs()) + 1))
 
     return update
 
 
+def _first_rows(threshold: int):
+    """Keep each batch's first ``threshold`` rows of a user-day; the counts are capped there anyway."""
+
+    def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            rows = rows.sort_values("log_offset", kind="mergesort")
+            yield rows[rows.groupby(["user_id", "day_start_ms"], sort=False).cumcount() < threshold]
+
+    return trim
+
+
 def alert_stream(source: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                 lateness_ms: int = ALERT_LATENESS_MS, state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
+                 state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """Alerts of a stream of timed events (``user_id, log_offset, ts_ms``).
 
-    Within a user and UTC day, rows are numbered in arrival order (offset
-    ascending); the row numbered ``threshold`` alerts, in the micro-batch that
-    brings it. Rows up to ``lateness_ms`` behind the latest event time still
-    count; the watermark also ages out the counts of days long past.
+    Within a user and UTC day, rows are numbered in arrival order (micro-batch, then
+    offset); the row numbered ``threshold`` alerts, in the micro-batch that brings
+    it. No row is too late: state is kept for every user-day seen.
     """
-    marked = (source.where(F.col("user_id").isNotNull() & F.col("ts_ms").isNotNull())
-              .withColumn("ts", t.ms_to_timestamp("ts_ms"))
-              .withWatermark("ts", t.interval(lateness_ms)))
-    grouped_input = marked.select(F.pmod(F.xxhash64("user_id"), F.lit(state_buckets)).alias("bucket"),
-                                  t.day_start("ts_ms").alias("day_start_ms"),
-                                  "user_id", "log_offset", "ts_ms", "ts")
-    return (grouped_input.groupBy("bucket", "day_start_ms")
-            .applyInPandasWithState(_alert_state(threshold), ALERT_SCHEMA, ALERT_STATE_SCHEMA,
-                                    "append", "EventTimeTimeout"))
+    rows = (source.where(F.col("user_id").isNotNull() & F.col("ts_ms").isNotNull())
+            .select(F.pmod(F.xxhash64("user_id"), F.lit(state_buckets)).alias("bucket"),
+                    t.day_start("ts_ms").alias("day_start_ms"), "user_id", "log_offset", "ts_ms"))
+    first = rows.mapInPandas(_first_rows(threshold), rows.schema)
+    return (first.groupBy("bucket", "day_start_ms")
+            .applyInPandasWithState(_alert_state(threshold), ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", "NoTimeout"))
 
 
 def _alerts_job(spark: SparkSession, data_dir: str, folder: JobFolder, threshold: int,
@@ -426,10 +417,10 @@ def _alerts_job(spark: SparkSession, data_dir: str, folder: JobFolder, threshold
     feed_out = folder.output("alert_feed", fmt="text")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if result.write(spark, batch_id, batch):
-            written = spark.read.parquet(_latest_path(spark, result, batch_id))
-            feed_out.write(spark, batch_id, written.orderBy("ts_ms", "user_id")
-                           .select(sinks.labelled(text.alert_line(), label).alias("value")))
+        result.write(spark, batch_id, batch)
+        written = spark.read.parquet(result.batch_path(batch_id))
+        feed_out.write(spark, batch_id, written.orderBy("ts_ms", "user_id")
+                       .select(sinks.labelled(text.alert_line(), label).alias("value")))
 
     alerts = alert_stream(_timed_source(spark, data_dir, "user_behavior", max_files_per_trigger), threshold)
     _start_each_batch(alerts, folder.checkpoint("alerts"), handle, trigger)
@@ -462,10 +453,6 @@ def stream_risk_and_daily_report(spark: SparkSession, data_dir: str, threshold:
 
 # ---------------------------------------------------------------- ingest
 
-INGEST_OUTPUT_SCHEMA = ("line_id long, user_id string, item_id string, category_id string, behavior string, "
-                        "ts_ms long, line string, reason string, status string, day date")
-
-
 def stream_ingest_behavior_log(spark: SparkSession, data_dir: str, root: str | None = None,
                                max_files_per_trigger: int | None = None, trigger: str | None = None) -> DataFrame:
     """Continuously parse appended raw lines into events and quarantine, each line exactly once.
@@ -484,7 +471,7 @@ def stream_ingest_behavior_log(spark: SparkSession, data_dir: str, root: str | N
         await_done(writer.trigger(availableNow=True).start(output))
     else:
         writer.trigger(processingTime=trigger).start(output)
-    written = spark.read.schema(INGEST_OUTPUT_SCHEMA).parquet(output)
+    written = spark.read.schema(WRITTEN_SCHEMA).parquet(output)
     return (written.where(F.col("status") == "accepted")
             .select("line_id", "user_id", "item_id", "category_id", "behavior", "ts_ms"))
 

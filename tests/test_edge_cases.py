@@ -6,9 +6,8 @@ All rows are made up for the tests. 1511658000 is 2017-11-26 01:00:00 UTC and
 
 import os
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
+from helpers import write_table
 
 from clickscope import schemas
 from clickscope.functions import text
@@ -39,10 +38,6 @@ def typed_events(spark, rows=BOUNDARY_ROWS):
     return ev.with_event_time(spark.createDataFrame(data, schemas.USER_BEHAVIOR))
 
 
-def write_table(directory, table, columns):
-    pq.write_table(pa.table(columns), os.path.join(directory, f"{table}.parquet"))
-
-
 def test_hot_items_boundaries_and_ties(spark):
     views = ev.behavior_filter(typed_events(spark))
     counts = sliding_counts(views, "item_id")
@@ -171,7 +166,7 @@ def test_daily_report_rerun_replaces_previous(spark, scratch):
     risk.daily_report(spark, data, report_root=report)
     write_table(data, "user_behavior", {**columns, "user_id": ["x", "x"]})
     risk.daily_report(spark, data, report_root=report)
-    assert [r.value for r in sinks.read_current_text(spark, report).collect()] == ["x,2"]
+    assert [r.value for r in spark.read.text(report).collect()] == ["x,2"]
 
 
 def test_invariants_on_odd_tables(spark):
@@ -213,3 +208,23 @@ def test_command_line_runs_a_job(spark, scratch):
     main(["hot_items.top_n_per_window", data_dir("sf0.001"), os.path.join(scratch, "top3"),
           "--master", "local[2]", "--param", "n=3"])
     assert spark.read.parquet(os.path.join(scratch, "top3")).agg({"rnk": "max"}).first()[0] == 3
+
+
+def test_far_times_pass_through_the_raw_log_jobs(spark, scratch):
+    from clickscope.plans import hot_items, visitors
+
+    # Made-up times: a usual one, one in microseconds and the largest accepted one.
+    path = os.path.join(scratch, "log.txt")
+    with open(path, "w", encoding="utf-8", newline="") as handle:
+        handle.write("".join(f"u,i,c,pv,{s}\r\n" for s in (1511658000, 1511658000000000, 9223372036854775)))
+    events = ingest.ingest_behavior_log(spark, path, out_root=os.path.join(scratch, "events"))
+    assert sorted(r.ts_ms for r in events.collect()) == [1511658000000, 1511658000000000000, 9223372036854775000]
+    assert hot_items.hot_items(spark, path).count() == 24
+    assert visitors.active_users(spark, path).count() == 3
+    assert risk.risk_and_daily_report(spark, path, report_root=os.path.join(scratch, "report")).count() >= 2
+
+
+def test_wall_clock_past_year_9999(spark):
+    times = spark.createDataFrame([(1511658000000,), (1772409600000000,), (-1,), (253402300800000,)], "ts_ms long")
+    assert [r[0] for r in times.select(text.wall_clock("ts_ms")).collect()] == [
+        "2017-11-26 01:00:00.0", "58135-06-05 00:00:00.0", "1969-12-31 23:59:59.999", "10000-01-01 00:00:00.0"]

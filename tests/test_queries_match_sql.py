@@ -4,7 +4,7 @@ import pytest
 
 from helpers import assert_same_result, data_dir, duck
 
-from clickscope.plans import heavy_hitters, hot_items, ingest, log_views, merchandising, risk, traffic, visitors
+from clickscope.plans import heavy_hitters, hot_items, ingest, log_views, merchandising, risk, traffic, users, visitors
 
 CASES = [
     (ingest.ingest_behavior_log, ingest.INGESTED_EVENTS_SQL),
@@ -41,6 +41,9 @@ CASES = [
     (hot_items.hourly_top_items, hot_items.TOP_ITEMS_PER_HOUR_SQL),
     (risk.daily_user_behavior_counts, risk.USER_BEHAVIOR_MIX_SQL),
     (merchandising.item_daily_funnel, merchandising.ITEM_DAILY_FUNNEL_SQL),
+    (users.user_sessions, users.USER_SESSIONS_SQL),
+    (users.scraper_candidates, users.SCRAPER_CANDIDATES_SQL),
+    (users.visitor_retention, users.VISITOR_RETENTION_SQL),
 ]
 
 
