@@ -40,26 +40,32 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words many at a time; a token's place in the joined text tells whose it is."""
-        groups = [words[i:i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
-        for group in groups:
-            encoded = self.tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids, owners = np.array(encoded.ids, "<u4"), np.array(encoded.word_ids, np.int64)
-            ends = 4 * np.searchsorted(owners, np.arange(len(group)), "right")
-            data, start = ids.tobytes(), 0
-            for word, end in zip(group, ends.tolist(), strict=True):
-                self.known[word] = data[start:end]
-                start = end
+        self.known: dict[bytes, bytes] = {b"": b""}
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode words many at a time; a token's place in the list tells whose it is.
+
+        A full stop or comma after a letter or digit is always a token of its own, so
+        words that differ by one only are encoded once.
+        """
+        stopped = {word for word in words if word.endswith((b".", b",")) and word[-2:-1].isalnum()}
+        bare = (words - stopped) | {word[:-1] for word in stopped} | {b".", b","}
+        new = [word for word in bare if word not in self.known]
+        for start in range(0, len(new), WORDS_PER_CALL):
+            group = new[start:start + WORDS_PER_CALL]
+            encoded = self.tokenizer.encode([word.decode() for word in group], is_pretokenized=True, add_special_tokens=False)
+            data, owners = np.array(encoded.ids, "<u4").tobytes(), np.array(encoded.word_ids, np.int64)
+            ends = [0, *(4 * np.searchsorted(owners, np.arange(len(group)), "right")).tolist()]
+            self.known.update((word, data[a:b]) for word, a, b in zip(group, ends[:-1], ends[1:], strict=True))
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1:]]) for word in stopped)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        # The tokenizer lower-cases as well; doing it to A-Z first leaves fewer distinct words.
+        split = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        self._learn(list(set(chain.from_iterable(split)).difference(self.known)))
+            self.known = {b"": b""}
+        self._learn(set(chain.from_iterable(split)).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
