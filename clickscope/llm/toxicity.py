@@ -60,11 +60,11 @@ def text_log_odds(text: str, model: ToxicityModel) -> float:
     return model.bias + float(model.weights[np.unique(np.concatenate(known))].sum())
 
 
-def _log_ratios(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _log_ratios(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Smoothed log ratio of each feature's share of toxic texts to its share of others; 0 for weak evidence."""
-    size = 1 << FEATURE_BITS
-    inside = np.bincount(features[toxic[rows]], minlength=size)
-    outside = np.bincount(features[~toxic[rows]], minlength=size)
+    inside, outside = np.zeros((2, 1 << FEATURE_BITS), np.int32)
+    for features, is_toxic in zip(texts, toxic, strict=True):
+        (inside if is_toxic else outside)[features] += 1
     ratio = np.log((inside + 1) / (toxic.sum() + 2)) - np.log((outside + 1) / ((~toxic).sum() + 2))
     ratio[(inside + outside < LEAST_TEXTS) | (np.abs(ratio) < LEAST_LOG_RATIO)] = 0
     return ratio
@@ -76,11 +76,10 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float) -> Toxic
     prior = np.log(max(toxic_share, 1e-6) / max(1 - toxic_share, 1e-6))
     if not toxic.any() or toxic.all():
         return ToxicityModel(np.zeros(size, np.float32), float(prior))
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    features = np.concatenate(texts)
-    ratios = _log_ratios(rows, features, toxic)
-    known = ratios[features] != 0
-    rows, (used, columns) = rows[known], np.unique(features[known], return_inverse=True)
+    ratios = _log_ratios(texts, toxic)
+    known = [features[ratios[features] != 0] for features in texts]
+    rows = np.repeat(np.arange(len(texts)), [len(features) for features in known])
+    used, columns = np.unique(np.concatenate(known), return_inverse=True)
     values = ratios[used][columns]
     weights, bias = np.zeros(len(used)), 0.0
     mean, spread = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
