@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.llm.text_arrays import pack_sorted, unpack_sorted
+
 NGRAM_SIZES = (4, 5, 6)
 FEATURE_BITS = 20
 TRAINING_TEXTS = 3000
@@ -112,13 +114,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(np.concatenate([np.empty(0, np.uint32), *ngram_features(text.as_py())])).astype(np.int32) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("is_toxic"), pa.array(found, pa.list_(pa.int32()))], ["is_toxic", "features"])
+            found = [pack_sorted(np.unique(np.concatenate([np.empty(0, np.uint32), *ngram_features(text.as_py())])).astype(np.uint64))
+                     for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("is_toxic"), pa.array(found, pa.binary())], ["is_toxic", "features"])
 
-    rows = sample.select("is_toxic", "text").mapInArrow(features, "is_toxic boolean, features array<int>").toArrow()
-    lists = rows.column("features").combine_chunks()
-    flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
-    return fit(np.split(flat, ends[:-1]) if len(ends) else [], rows.column("is_toxic").to_numpy().astype(bool), toxic_count / count if count else 0.0)
+    rows = sample.select("is_toxic", "text").mapInArrow(features, "is_toxic boolean, features binary").toArrow()
+    texts = [unpack_sorted(packed.as_py()).astype(np.int32) for packed in rows.column("features")]
+    return fit(texts, rows.column("is_toxic").to_numpy().astype(bool), toxic_count / count if count else 0.0)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Callable[[Column | str], Column]:
