@@ -8,11 +8,13 @@ from collections import defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer, models
 
 from clickscope.llm import byte_bpe, chat_format, exact_dedup, near_dedup, packing, repeated_passages, sharding, token_counts
+from clickscope.llm.shingles import shingle_sets
 
 
 def texts_of(documents):
@@ -78,6 +80,31 @@ def test_near_duplicates_match_brute_force(spark, documents, words, percent):
         {k: (len(sets[k]), group[k], group[k] == k) for k in sets}
 
 
+def test_near_duplicates_are_found_among_unlike_documents_of_one_band(spark, monkeypatch):
+    # One band of one register, and a word that decides this register in nearly all made-up texts.
+    monkeypatch.setattr(near_dedup, "BANDS", 1)
+    monkeypatch.setattr(near_dedup, "BAND_REGISTERS", 1)
+    monkeypatch.setattr(near_dedup, "TILE_NODES", 50)
+
+    def first_registers(texts):
+        return [near_dedup.registers(shingles)[0] for shingles in shingle_sets(pa.array(texts), 1)]
+
+    common = f"common{np.argmax(first_registers([f'common{i}' for i in range(20000)]))}"
+    texts = [" ".join([common, *(f"first{i}" for i in range(200))])]
+    texts += [" ".join([common, *(f"unlike{n}x{i}" for i in range(200))]) for n in range(60)]
+    pairs = {}
+    for n in range(100):
+        # The share of the first text rises from none to a half, past the point where ties to it are kept.
+        own = [common, *(f"first{i}" for i in range(n)), *(f"pair{n}x{i}" for i in range(200 - n))]
+        pairs[len(texts)] = len(texts) + 1
+        texts += [" ".join([*own, *(f"{end}{n}x{i}" for i in range(15))]) for end in ("left", "right")]
+    assert len(set(first_registers(texts))) == 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(spark, docs, words=1).collect()}
+    firsts = {b: a for a, b in pairs.items()}
+    assert found == {i: firsts.get(i, i) for i in range(len(texts))}
+
+
 def test_repeated_passages_match_brute_force(spark, documents, monkeypatch):
     seen, expected = {}, {}
     for doc_id, text in sorted(texts_of(documents).items()):
