@@ -21,19 +21,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(score("text") < TOXIC_SCORE)
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` and a ``row_key`` that no two rows share, in the order of the ids; null for rows without an id.
+
+    Ids serve as keys unless some repeat; then the rows are numbered and stored.
+    """
+    most = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if (most or 0) < 2:
+        return docs.withColumn("row_key", F.col("doc_id"))
+    numbered = docs.orderBy("doc_id", "text").withColumn("row_key", F.monotonically_increasing_id())
+    keyed = numbered.withColumn("row_key", F.when(F.col("doc_id").isNotNull(), F.col("row_key")))
+    return materialize(spark, keyed, f"{new_run_dir(spark, 'row-keys')}/documents")
+
+
 def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents that an operator keeps; documents without an id are kept."""
-    dropped = decisions.where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents that an operator keeps by their ``row_key``; documents without an id are kept."""
+    dropped = decisions.where("not kept").select(F.col("doc_id").alias("row_key"))
+    return docs.join(dropped, "row_key", "left_anti").drop("row_key")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _keep(docs, exact_dedup.exact_duplicates(spark, docs))
+    docs = _with_row_keys(spark, docs)
+    return _keep(docs, exact_dedup.exact_duplicates(spark, docs, id_col="row_key"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its 5-word shingles."""
-    return _keep(docs, near_dedup.near_duplicates(spark, docs))
+    docs = _with_row_keys(spark, docs)
+    return _keep(docs, near_dedup.near_duplicates(spark, docs, id_col="row_key"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +56,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Characters that a cut splits are dropped whole.
     """
-    found = repeated_passages.repeated_passages(spark, docs).where(F.size("spans") > 0)
+    keyed = _with_row_keys(spark, docs)
+    found = repeated_passages.repeated_passages(spark, keyed, id_col="row_key").where(F.size("spans") > 0)
     whole = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     cut = found.select(F.col("doc_id").alias("cut_id"), whole.alias("cut_text"))
-    joined = docs.join(cut, F.col("doc_id") == F.col("cut_id"), "left").where("cut_id is null or cut_text != ''")
+    joined = keyed.join(cut, F.col("row_key") == F.col("cut_id"), "left").where("cut_id is null or cut_text != ''")
     changed = {"text": F.coalesce("cut_text", "text"),
                "n_chars": F.when(F.col("cut_id").isNull(), F.col("n_chars")).otherwise(F.char_length("cut_text").cast("long"))}
     return joined.select(*[changed[c].alias(c) if c in changed else c for c in docs.columns])
