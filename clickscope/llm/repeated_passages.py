@@ -37,6 +37,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from clickscope.llm.text_arrays import mix, pack_numbers, pack_sorted, unpack_numbers, unpack_sorted, utf8_column
 from clickscope.plans.common import materialize
@@ -267,6 +268,18 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, length: int = PASSAG
             .withColumn("doc_id", F.nullif("doc_id", lowest)))
 
 
+@F.pandas_udf(StringType())
+def whole_characters(kept: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """``kept`` as text, each cut widened to the borders of the characters that it splits."""
+    texts = []
+    for data, start, end in zip(kept, starts, ends, strict=True):
+        sizes = end - start
+        bounds = [0, *(start - np.cumsum(sizes) + sizes).tolist(), len(data)]
+        # Only split characters are invalid in a piece between two cuts, and only at its ends.
+        texts.append("".join(data[a:b].decode(errors="ignore") for a, b in zip(bounds[:-1], bounds[1:], strict=True)))
+    return pd.Series(texts, dtype=object)
+
+
 def _remove_repeats(block: Block, length: int, starts: np.ndarray, names: np.ndarray, answers: list[dict],
                     copies: np.ndarray) -> pa.RecordBatch:
     """Spans and remaining bytes of each document of a block."""

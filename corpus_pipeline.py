@@ -58,7 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     keyed = _with_row_keys(spark, docs)
     found = repeated_passages.repeated_passages(spark, keyed, id_col="row_key").where(F.size("spans") > 0)
-    whole = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    whole = repeated_passages.whole_characters("kept", "spans.start", "spans.end")
     cut = found.select(F.col("doc_id").alias("cut_id"), whole.alias("cut_text"))
     joined = keyed.join(cut, F.col("row_key") == F.col("cut_id"), "left").where("cut_id is null or cut_text != ''")
     changed = {"text": F.coalesce("cut_text", "text"),
