@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import (byte_bpe, exact_dedup, near_dedup, packing, repeated_passages, sharding, token_counts, toxicity,
-                            vector_search)
+from clickscope.llm import (byte_bpe, exact_dedup, near_dedup, packing, ranked_search, repeated_passages, repeated_windows, sharding,
+                            token_counts, toxicity, vector_search)
 
 TOXIC_SCORE = 0.7
 SHARDS = 8
@@ -74,3 +74,15 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many unigram pieces each text has."""
     return token_counts.token_counts(read_documents(spark, data_dir), token_counts.default_vocabulary())
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that score highest for the text of each benchmark item."""
+    return ranked_search.top_documents(spark, read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def documents_without_repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing windows of 50 words that earlier documents have takes from each document."""
+    found = repeated_windows.repeated_windows(spark, read_documents(spark, data_dir))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -27,13 +27,14 @@ def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return letters[LOWER], up, down
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word of each text, and where each text's words start and end.
 
     A polynomial prefix sum over all bytes gives every word's hash by one
     subtraction; it runs in blocks, so memory beyond the words themselves is fixed.
     """
     letters, up, down = _powers()
+    letters = letters if fold_case else random_words(257, 11)[:256]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = IN_WORD[data]
     first = np.zeros(len(data) + 1, bool)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,3 +67,18 @@ def pack_sorted(values: np.ndarray) -> bytes:
 
 def unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack_numbers(packed), dtype=np.uint64)
+
+
+def runs_in_pieces(runs: re.Pattern[bytes], data: bytes, letter_run: re.Pattern[bytes] | None = None,
+                   piece_bytes: int = 1 << 20) -> Iterator[list[bytes]]:
+    """All matches of ``runs``, a pattern of maximal runs, in lists that each cover about ``piece_bytes``.
+
+    Pieces end where a run does, so none is cut. If ``runs`` skips short runs, ``letter_run`` must match any of them.
+    """
+    start = 0
+    while start < len(data):
+        end = start + piece_bytes
+        cut = (letter_run or runs).match(data, end - 1) if end < len(data) else None
+        end = min(len(data), cut.end() if cut else end)
+        yield runs.findall(data, start, end)
+        start = end
