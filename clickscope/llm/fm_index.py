@@ -89,22 +89,41 @@ class FMIndex:
             found[at] = np.minimum(self.least[k][low[at]], self.least[k][high[at] - 2**k])
         return found
 
-    def matching_statistics(self, ends: np.ndarray, owners: np.ndarray, most: int) -> np.ndarray:
-        """How many symbols before each end in the indexed texts, up to ``most``, a smaller owner has in a row too.
+    def has_smaller_owner(self, first: np.ndarray, stop: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Whether a smaller owner has the stretch ``[first, stop)`` of the indexed symbols too; an empty one always is.
 
-        The search goes on to the left while some smaller owner is left among the matches.
+        Backward search goes on to the left while some smaller owner is left among the matches.
         """
-        longest, at = np.zeros(len(ends), np.int64), np.arange(len(ends))
-        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(self.symbols))
-        for length in range(1, most + 1):
-            places = ends[at] - length
-            symbols = np.where(places >= 0, self.symbols[places], 0)
-            low = self.smaller[symbols] + self.bwt.count(symbols, low)
-            high = self.smaller[symbols] + self.bwt.count(symbols, high)
-            alive = np.flatnonzero((symbols > 0) & (low < high))
-            alive = alive[self.least_owner(low[alive], high[alive]) < owners[at[alive]]]
-            at, low, high = at[alive], low[alive], high[alive]
-            longest[at] = length
-            if not len(at):
-                break
-        return longest
+        found, at = stop <= first, np.flatnonzero(stop > first)
+        place, low, high = stop[at] - 1, np.zeros(len(at), np.int64), np.full(len(at), len(self.symbols))
+        while len(at):
+            symbols = self.symbols[place]
+            both = self.bwt.count(np.tile(symbols, 2), np.concatenate((low, high)))
+            low, high = self.smaller[symbols] + both[:len(at)], self.smaller[symbols] + both[len(at):]
+            alive = self.least_owner(low, high) < owners[at]
+            done = place == first[at]
+            found[at[alive & done]] = True
+            alive &= ~done
+            at, place, low, high = at[alive], place[alive] - 1, low[alive], high[alive]
+        return found
+
+    def matched_windows(self, first: np.ndarray, last: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which windows of ``width`` symbols a smaller owner has, for ranges of windows that start at ``first`` to ``last``.
+
+        Returns the range's number and the first and last start of each matched run. A range
+        is settled if what all its windows share has no match, or if they match as one
+        stretch; else its halves are looked at, as they are where windows share nothing.
+        """
+        number, results = np.arange(len(first)), []
+        while len(first):
+            open_ = self.has_smaller_owner(last, first + width, owners)
+            number, first, last, owners = number[open_], first[open_], last[open_], owners[open_]
+            whole = first == last
+            near = np.flatnonzero(~whole & (last - first < width))
+            whole[near] = self.has_smaller_owner(first[near], last[near] + width, owners[near])
+            results.append((number[whole], first[whole], last[whole]))
+            number, first, last, owners = number[~whole], first[~whole], last[~whole], owners[~whole]
+            half = (first + last) // 2
+            number, owners = np.tile(number, 2), np.tile(owners, 2)
+            first, last = np.concatenate((first, half + 1)), np.concatenate((half, last))
+        return tuple(np.concatenate(column) for column in zip(*results, strict=True)) if results else (number, first, last)

@@ -8,8 +8,8 @@ same shingle. That settles most text without looking at it again:
 * A shingle with one segment text: the segment is new in its first document, a whole repeat in later ones.
 * A shingle with several segment texts: each is kept once, from its first document, and
   sent to a shard with its shingle. The shard builds an FM-index of them and streams
-  them through it; backward search gives matching statistics against smaller documents,
-  and stretches of at least ``width`` words are reported.
+  them through it; backward search tells how far they match smaller documents, and
+  stretches of at least ``width`` words are reported.
 * A shingle with very many segment texts (a common line in ever new company) could
   overfill a shard: those segments are cut into windows, and a plain aggregation finds
   the first document of each.
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.fm_index import FMIndex
 from clickscope.llm.shingles import word_hashes
-from clickscope.llm.text_arrays import mix, random_words, slices_by_size
+from clickscope.llm.text_arrays import mix, random_words, release_memory, slices_by_size
 from clickscope.plans.common import materialize
 from clickscope.session import new_run_dir
 
@@ -39,7 +39,7 @@ WINDOW_WORDS = 50
 SHINGLE_WORDS = 12
 WORDS_PER_SHARD = 1 << 18
 SEGMENTS_PER_SHINGLE = 1 << 12
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 SPANS = "array<struct<start:int,stop:int>>"
 
 
@@ -88,16 +88,12 @@ def _search_shard(rows: pd.DataFrame, width: int) -> pd.DataFrame:
     owners = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)[1]
     index = FMIndex(texts, owners)
     lengths = np.array([len(text) for text in texts])
-    windows = lengths - width + 1
-    row = np.repeat(np.arange(len(texts)), windows)
-    window = np.arange(len(row)) - np.repeat(windows.cumsum() - windows, windows)
-    found = index.matching_statistics(index.starts[row] + window + width, owners[row], width) == width
-    row, window = row[found], window[found]
-    first = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (window[1:] != window[:-1] + 1)))) if len(row) else np.empty(0, int)
-    count = np.diff(np.append(first, len(row)))
-    hit = rows.iloc[row[first]]
-    start = hit["start"].to_numpy() + window[first]
-    return pd.DataFrame({"doc_id": hit["doc_id"], "text_key": hit["text_key"], "start": start, "stop": start + count - 1 + width})
+    row, first, last = index.matched_windows(index.starts, index.starts + lengths - width, owners, width)
+    hit = rows.iloc[row]
+    start = hit["start"].to_numpy() - index.starts[row]
+    found = pd.DataFrame({"doc_id": hit["doc_id"], "text_key": hit["text_key"], "start": start + first, "stop": start + last + width})
+    release_memory()
+    return found
 
 
 def repeated_windows(spark: SparkSession, docs: DataFrame, width: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text",

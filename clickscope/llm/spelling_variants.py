@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm.acceptors import Acceptor, inserted_pairs, replaced_pairs
-from clickscope.llm.text_arrays import runs_in_pieces
+from clickscope.llm.text_arrays import release_memory, runs_in_pieces
 from clickscope.plans.common import materialize
 from clickscope.session import new_run_dir
 
 MIN_LETTERS = 7
 MIN_COUNT = 2
 FORM_RATIO = 10
-WORDS_PER_TASK = 1 << 17
+WORDS_PER_TASK = 1 << 16
 WORDS_PER_STATE = 1 << 14
 COUNTED_AT_ONCE = 1 << 18
 LETTER_RUN = re.compile(rb"[a-z\xc0-\xff]+")
@@ -123,6 +123,7 @@ def _near_words(cut: pd.DataFrame) -> pd.DataFrame:
             near = np.flatnonzero(n_near)
             found.append(pd.DataFrame({"word": words[near], "n_near": n_near[near], "near": words[best[near]],
                                        "near_n": part["n"].to_numpy()[best[near]]}))
+    release_memory()
     return pd.concat(found) if found else pd.DataFrame({"word": [], "n_near": [], "near": [], "near_n": []})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Iterator
 
@@ -27,6 +28,14 @@ def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, where the C library can; workers live on and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices_by_size(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``most_bytes`` of text each (one row at least)."""
     _, offsets = utf8_column(batch.column(column))
@@ -35,6 +44,7 @@ def slices_by_size(batch: pa.RecordBatch, column: str, most_bytes: int) -> Itera
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most_bytes, "right")) - 1)
         yield batch.slice(start, end - start)
         start = end
+    release_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

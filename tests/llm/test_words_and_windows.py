@@ -141,9 +141,17 @@ def test_rows_that_share_an_id_or_lack_one(spark):
     assert found == [(0, 60, []), (1, 60, []), (1, 60, []), (1, 61, []), (2, 60, [(0, 60)]), (2, 61, [(1, 61)])]
 
 
-def test_matching_statistics():
-    texts, owners = [np.array([1, 2, 3, 4]), np.array([9, 2, 3, 4, 1]), np.array([2, 3, 4, 1, 2])], np.array([0, 1, 2])
+@pytest.mark.parametrize("width", [1, 2, 4])
+def test_index_finds_windows_of_smaller_owners(width):
+    rng = np.random.default_rng(2)
+    texts, owners = [rng.integers(0, 3, rng.integers(width, 15)) for _ in range(30)], rng.integers(0, 20, 30)
+    seen = {}
+    for text, owner in zip(texts, owners, strict=True):
+        for i in range(len(text) - width + 1):
+            window = tuple(text[i:i + width])
+            seen[window] = min(seen.get(window, owner), owner)
+    expected = [(n, i) for n, text in enumerate(texts) for i in range(len(text) - width + 1) if seen[tuple(text[i:i + width])] < owners[n]]
     index = fm_index.FMIndex(texts, owners)
-    found = [index.matching_statistics(start + np.arange(1, len(t) + 1), np.full(len(t), o), 9).tolist()
-             for start, t, o in zip(index.starts, texts, owners, strict=True)]
-    assert found == [[0, 0, 0, 0], [0, 1, 2, 3, 1], [1, 2, 3, 4, 2]]
+    lengths = np.array([len(text) for text in texts])
+    found = index.matched_windows(index.starts, index.starts + lengths - width, owners, width)
+    assert sorted((n, i - index.starts[n]) for n, a, b in zip(*found, strict=True) for i in range(a, b + 1)) == expected
