@@ -54,12 +54,15 @@ def encode_text(text: str, path: str) -> list[int]:
 
 
 def boundaries(chunk: str, low: int, high: int, last: bool) -> list[int]:
-    """Starts of pre-tokens in ``[low, high)`` that text after the chunk can't move."""
+    """Starts of pre-tokens in ``[low, high)`` that text after the chunk can't move and where texts may be cut.
+
+    How white space is split depends on what follows it, so no cut comes right after white space.
+    """
     found = []
     for match in regex.finditer(SPLIT_PATTERN, chunk):
         if match.start() >= high:
             break
-        if match.start() >= low:
+        if match.start() >= low and not chunk[max(0, match.start() - 1):match.start()].isspace():
             found.append(match.start())
         if not last and max(match.end() + 1, match.start() + LOOK_AHEAD) > len(chunk):
             break

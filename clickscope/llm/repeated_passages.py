@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from clickscope.llm.text_arrays import mix, pack_numbers, pack_sorted, unpack_numbers, unpack_sorted, utf8_column
+from clickscope.llm.text_arrays import mix, pack_numbers, pack_sorted, release_memory, unpack_numbers, unpack_sorted, utf8_column
 from clickscope.plans.common import materialize
 from clickscope.session import new_run_dir
 
@@ -143,6 +143,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[dict, Block]]:
         values = {name: batch.column(name)[row].as_py() for name in batch.schema.names if name != "payload"}
         data = zstandard.ZstdDecompressor().decompress(batch.column("payload")[row].as_buffer())
         yield values, Block(np.array(values["ids"], np.int64), np.array(values["offsets"], np.int64), data)
+        release_memory()
 
 
 def _store_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,6 +174,8 @@ def _answer_repeats(names: pd.DataFrame) -> pd.DataFrame:
     merged = np.sort(np.concatenate(lists))
     shared = np.append(merged[1:][merged[1:] == merged[:-1]], np.uint64(2**64 - 1))
     bits = [np.packbits(shared[np.searchsorted(shared[:-1], own)] == own).tobytes() for own in lists]
+    del merged, shared
+    release_memory()
     return pd.DataFrame({"block": names["block"], "range": names["range"], "count": [len(x) for x in lists], "bits": bits})
 
 
@@ -189,6 +192,8 @@ def _answer_smaller(names: pd.DataFrame) -> pd.DataFrame:
     smaller = np.empty(len(order), bool)
     smaller[order] = smallest < sorted_documents
     bits = [np.packbits(part).tobytes() for part in np.split(smaller, np.cumsum([len(x) for x in lists])[:-1])]
+    del merged, documents, order, sorted_documents, first, smallest
+    release_memory()
     return pd.DataFrame({"block": names["block"], "range": names["range"], "count": [len(x) for x in lists], "bits": bits})
 
 

@@ -3,8 +3,9 @@
 Vectors hold integers. With one more coordinate that evens out their lengths, a larger
 inner product is a smaller Euclidean distance, so a metric tree can search for it
 (Ciaccia et al., "M-tree", 1997). Nodes are pages of entries with a covering radius and
-the distance to their parent entry; a search opens the most promising page first and
-skips entries by the triangle inequality before computing any distance.
+the distance to their parent entry. A group of queries goes through the tree together:
+the most promising page comes first, each query skips pages and entries that the
+triangle inequality rules out, and one matrix product scores a page for all queries left.
 
 Vectors are dealt to blocks, queries to groups, and each pair of a block and a group
 is a task of fixed size that builds the block's tree and searches it; the best of each
@@ -13,8 +14,6 @@ block are then merged per query.
 
 from __future__ import annotations
 
-import heapq
-import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +23,13 @@ from pyspark.sql import functions as F
 
 PAGE_ENTRIES = 128
 BLOCK_VECTORS = 8192
-GROUP_QUERIES = 512
+GROUP_QUERIES = 4096
 # Slack for rounding in bounds; distances between integer vectors differ by far more.
 SLACK = 1e-6
+# Doubles hold integers exactly up to this; larger products are summed as whole numbers.
+EXACT = 2**53
+LONGS = np.iinfo(np.int64)
+PAIRS_KEPT = 1 << 20
 
 
 @dataclass
@@ -39,6 +42,34 @@ class Page:
     children: list[Page] | None
 
 
+class Best:
+    """The ``k`` best scores of each query so far, and the pairs that were among them."""
+
+    def __init__(self, queries: int, k: int):
+        self.scores = np.full((queries, k), -np.inf)
+        self.pairs: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def add(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        """Take in a score for each of ``queries`` and ``rows``; minus infinity is none."""
+        fit = (scores >= self.scores[queries, :1]) & (scores > -np.inf)
+        some = np.flatnonzero(fit.any(axis=1))
+        query, row = np.nonzero(fit[some])
+        self.pairs.append((queries[some][query], rows[row], scores[some][query, row]))
+        both, k = np.concatenate((self.scores[queries[some]], scores[some]), axis=1), self.scores.shape[1]
+        self.scores[queries[some]] = np.partition(both, -k, axis=1)[:, -k:]  # the least comes first
+        if sum(len(rows) for _, rows, _ in self.pairs) > PAIRS_KEPT:
+            self.pairs = [self.result()]
+
+    def result(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, row and score of the best pairs, ties to the smaller row."""
+        query, row, score = (np.concatenate(column) for column in zip(*self.pairs, strict=True))
+        order = np.lexsort((row, -score, query))
+        query, row, score = query[order], row[order], score[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        top = place < self.scores.shape[1]
+        return query[top], row[top], score[top]
+
+
 class MTree:
     """A tree over integer vectors with ids; equal vectors are welcome."""
 
@@ -68,35 +99,47 @@ class MTree:
         return Page(rows[pivots[used]], to_parent[pivots[used]], np.array([d.max() for d in near]),
                     [self._build(rows[m], d) for m, d in zip(members, near, strict=True)])
 
-    def search(self, query: np.ndarray, k: int, own_id: int | None = None) -> list[tuple[int, int]]:
-        """The ``k`` largest inner products as (score, id), ties to the smaller id, without the query's own id."""
-        query = query.astype(np.float64)
-        base = (query**2).sum() + self.square
-        scores, rows, worst, order = np.empty(0), np.empty(0, np.int64), np.inf, itertools.count()
-        waiting = [(0.0, next(order), self.root, None)]
-        while waiting and waiting[0][0] <= worst + SLACK:
-            _, _, page, parent = heapq.heappop(waiting)
-            entries = np.arange(len(page.rows))
-            if parent is not None and worst < np.inf:
-                entries = np.flatnonzero(np.abs(parent - page.to_parent) - page.radii <= worst + SLACK)
-            inner = self.vectors[page.rows[entries]] @ query
+    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query number, id and score of each query's ``k`` largest inner products, ties to the smaller id, its own id left out."""
+        queries, best = queries.astype(np.float64), Best(len(queries), k)
+        base = (queries**2).sum(axis=1) + self.square
+        waiting = [(self.root, np.arange(len(queries)), None, np.zeros(len(queries)))]
+        while waiting:
+            page, asking, to_parent, bound = waiting.pop()
+            worst = np.sqrt(np.maximum(0, base - 2 * best.scores[:, 0])) + SLACK
+            left = bound <= worst[asking]
+            asking, entries = asking[left], np.arange(len(page.rows))
+            if to_parent is not None:
+                to_parent = to_parent[left]
+                skipped = np.abs(to_parent[:, None] - page.to_parent) - page.radii > worst[asking, None]
+                entries = np.flatnonzero(~skipped.all(axis=0))
+            if not len(asking) or not len(entries):
+                continue
+            rows = page.rows[entries]
+            inner = queries[asking] @ self.vectors[rows].T
             if page.children is None:
-                found = page.rows[entries]
-                keep = self.ids[found] != own_id if own_id is not None else slice(None)
-                scores, rows = np.concatenate((scores, inner[keep])), np.concatenate((rows, found[keep]))
-                if len(rows) > k:
-                    best = np.lexsort((rows, -scores))[:k]
-                    scores, rows = scores[best], rows[best]
-                if len(rows) == k:
-                    worst = np.sqrt(max(0.0, base - 2 * scores.min()))
+                inner[self.ids[rows] == own_ids[asking, None]] = -np.inf
+                best.add(asking, rows, inner)
                 continue
-            distances = np.sqrt(np.maximum(0, base - 2 * inner))
-            for entry, distance in zip(entries.tolist(), distances.tolist(), strict=True):
-                bound = distance - page.radii[entry]
-                if bound <= worst + SLACK:
-                    heapq.heappush(waiting, (max(0.0, bound), next(order), page.children[entry], distance))
-        best = np.lexsort((rows, -scores))
-        return [(int(scores[i]), int(self.ids[rows[i]])) for i in best]
+            distances = np.sqrt(np.maximum(0, base[asking, None] - 2 * inner))
+            bounds = np.maximum(0, distances - page.radii[entries])
+            for entry in np.argsort(-bounds.mean(axis=0)):  # the nearest goes last and is taken up first
+                waiting.append((page.children[entries[entry]], asking, distances[:, entry], bounds[:, entry]))
+        query, row, score = best.result()
+        return query, self.ids[row], score.astype(np.int64)
+
+
+def search_whole_numbers(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, k: int,
+                         own_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``MTree.search``, for components of any size: every pair is compared in exact arithmetic.
+
+    Scores beyond 64 bits are ranked exactly and returned as the nearest 64-bit number.
+    """
+    found, vectors = [], vectors.astype(object)
+    for number, (query, own) in enumerate(zip(queries.astype(object), own_ids, strict=True)):
+        scored = sorted((-score, vec_id) for score, vec_id in zip(vectors @ query, ids.tolist(), strict=True) if vec_id != own)
+        found += [(number, vec_id, min(max(-score, LONGS.min), LONGS.max)) for score, vec_id in scored[:k]]
+    return tuple(np.array(found, np.int64).reshape(-1, 3).T)
 
 
 def scaled_vectors(table: DataFrame, scale: int = 64, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -107,7 +150,7 @@ def scaled_vectors(table: DataFrame, scale: int = 64, id_col: str = "vec_id", ve
     whole = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (table.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & whole)
             .select(F.col(id_col).cast("long").alias("vec_id"),
-                    F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("vector")))
+                    F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale)).alias("vector")))
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -126,12 +169,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
 
     def search(block: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(block) and len(group):
-            tree = MTree(block["vec_id"].to_numpy(), np.stack(block["vector"].to_list()))
-            found = [(query, vec_id, score) for query, vector in zip(group["vec_id"], group["vector"], strict=True)
-                     for score, vec_id in tree.search(vector, k, query)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+        if not len(block) or not len(group):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+        rows, asked_rows = np.stack(block["vector"].to_list()), np.stack(group["vector"].to_list())
+        ids, own_ids = block["vec_id"].to_numpy(), group["vec_id"].to_numpy()
+        largest = [float(np.abs(x.astype(np.float64)).max()) for x in (rows, asked_rows)]
+        if max(largest) * max(largest) * rows.shape[1] < EXACT:
+            query, vec_id, score = MTree(ids, rows).search(asked_rows, k, own_ids)
+        else:
+            query, vec_id, score = search_whole_numbers(ids, rows, asked_rows, k, own_ids)
+        return pd.DataFrame({"query_id": own_ids[query], "vec_id": vec_id, "score": score})
 
     found = (stored.groupBy(cell).cogroup(asked.groupBy(cell))
              .applyInPandas(search, "query_id long, vec_id long, score long"))

@@ -42,3 +42,23 @@ def test_top_k_matches_brute_force(spark, monkeypatch, copies):
         best = [i for i in np.lexsort((np.arange(900), -scores)) if i != query][:7]
         expected += [(query, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)]
     assert list(map(tuple, found)) == expected
+
+
+@pytest.mark.parametrize("kept", [1 << 20, 50])
+def test_top_k_of_large_components_and_ties(spark, monkeypatch, kept):
+    monkeypatch.setattr(vector_search, "PAIRS_KEPT", kept)
+    rng = np.random.default_rng(4)
+    for scale in (1, 2**22):
+        table = rng.integers(-3, 4, (300, 4)) * scale
+        rows = [(i, [float(x) for x in v]) for i, v in enumerate(table)]
+        vectors = vector_search.scaled_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+        found = vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0"), 9).orderBy("query_id", "rank").collect()
+        scores = (table * 64).astype(object) @ (table * 64).astype(object).T
+        expected = [(q, rank, i, scores[q, i]) for q in range(0, 300, 20)
+                    for rank, i in enumerate(sorted((i for i in range(300) if i != q), key=lambda i: (-scores[q, i], i))[:9], 1)]
+        assert list(map(tuple, found)) == expected
+
+
+def test_top_k_of_nothing(spark):
+    none = vector_search.scaled_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))
+    assert vector_search.top_k(none, none).collect() == []

@@ -33,6 +33,15 @@ def test_byte_bpe_equals_the_tokenizer_and_round_trips(documents, tokenizers, ch
         assert bytes(row.decoded) == texts[row.doc_id].encode()
 
 
+def test_byte_bpe_of_texts_full_of_white_space(spark, tokenizers):
+    path, rng = byte_bpe.default_ranks(tokenizers), np.random.default_rng(6)
+    texts = ["".join(rng.choice(["\n", "\n\n", " ", "\t", "'", "'re", "a", "Ab", "12", "!"], 400)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
+    for row in byte_bpe.encode(docs, path, chunk_chars=60, overlap_chars=20).collect():
+        assert row.ids == whole.encode_ordinary(texts[row.doc_id]), row.doc_id
+
+
 def test_packing_keeps_every_token_once(spark, documents, tokenizers):
     path = packing.default_tokenizer(tokenizers)
     tokenizer = Tokenizer.from_file(path)
