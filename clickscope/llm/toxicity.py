@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm.text_arrays import pack_sorted, unpack_sorted
+from clickscope.llm.text_arrays import pack_sorted, release_memory, unpack_sorted
 
 NGRAM_SIZES = (4, 5, 6)
 FEATURE_BITS = 20
@@ -120,7 +120,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     rows = sample.select("is_toxic", "text").mapInArrow(features, "is_toxic boolean, features binary").toArrow()
     texts = [unpack_sorted(packed.as_py()).astype(np.int32) for packed in rows.column("features")]
-    return fit(texts, rows.column("is_toxic").to_numpy().astype(bool), toxic_count / count if count else 0.0)
+    is_toxic = rows.column("is_toxic").to_numpy().astype(bool)
+    del rows
+    release_memory()
+    model = fit(texts, is_toxic, toxic_count / count if count else 0.0)
+    del texts
+    release_memory()
+    return model
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Callable[[Column | str], Column]:
