@@ -58,19 +58,28 @@ def with_prior_max(events: DataFrame, order_col: str = "log_offset", ts_ms_col:
     n_blocks = (hi - lo) // width + 1
 
     blocked = timed.withColumn("_block", F.expr(f"(`{order_col}` - {lo}) div {width}"))
-    inside = Window.partitionBy("_block").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
-    local = blocked.withColumn("_local_prior", F.max(ts_ms_col).over(inside))
-
-    # One row per block; the unpartitioned running max over it is bounded by n_blocks.
-    block_max = blocked.groupBy("_block").agg(F.max(ts_ms_col).alias("_bmax"))
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    before = block_max.select("_block", F.max("_bmax").over(earlier).alias("_before_block"))
-    if n_blocks <= MAX_BROADCAST_BLOCKS:
+    return prior_max_in_blocks(blocked, ["_block"], order_col, ts_ms_col, seed_max_ms, n_blocks).drop("_block")
+
+
+def prior_max_in_blocks(events: DataFrame, block_cols: list[str], order_col: str, ts_ms_col: str = "ts_ms",
+                        seed_max_ms: int | None = None, n_blocks: int | None = None) -> DataFrame:
+    """Add ``prior_max_ms`` to timed rows that lie in blocks, ordered by ``block_cols`` and within by ``order_col``.
+
+    ``n_blocks``, where known, allows a broadcast of the per-block maxima.
+    """
+    inside = Window.partitionBy(*block_cols).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    local = events.withColumn("_local_prior", F.max(ts_ms_col).over(inside))
+
+    # One row per block; the unpartitioned running max over it is bounded by the number of blocks.
+    block_max = events.groupBy(*block_cols).agg(F.max(ts_ms_col).alias("_bmax"))
+    earlier = Window.orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, -1)
+    before = block_max.select(*block_cols, F.max("_bmax").over(earlier).alias("_before_block"))
+    if n_blocks is not None and n_blocks <= MAX_BROADCAST_BLOCKS:
         before = F.broadcast(before)
     seed = F.lit(seed_max_ms).cast("long")
-    return (local.join(before, "_block", "left")
+    return (local.join(before, block_cols, "left")
             .withColumn("prior_max_ms", F.greatest(F.col("_local_prior"), F.col("_before_block"), seed))
-            .drop("_block", "_local_prior", "_before_block"))
+            .drop("_local_prior", "_before_block"))
 
 
 def with_watermark_ms(events: DataFrame, delay_ms: int, order_col: str = "log_offset",
@@ -110,29 +119,29 @@ def first_open_window(ts_ms_col: str, wm_col: str, size_ms: int, slide_ms: int):
         F.least(needed, F.lit(n_windows).cast("long")))
 
 
-def sliding_counts_within_watermark(events: DataFrame, keys: str | list[str], size_ms: int, slide_ms: int,
-                                    ts_ms_col: str = "ts_ms", wm_col: str = "wm_ms",
-                                    count_col: str = "views") -> DataFrame:
-    """Sliding-window counts where each row counts only in windows ending above its watermark.
+def open_pane_counts(events: DataFrame, key: str, size_ms: int, slide_ms: int, ts_ms_col: str = "ts_ms",
+                     wm_col: str = "wm_ms") -> DataFrame:
+    """Rows per key, pane and first window still open to them: ``key, pane_end_ms, open_from_ms, n``.
 
-    Rows are pre-aggregated per (key, pane, first open window), which is the
-    plain pane count for every on-time row, and fanned out to their open windows.
+    A pane is the slide-long interval that a row falls in. A row that is late for some of
+    its windows still counts in the later ones, from the one ending at ``open_from_ms``;
+    rows late for all are left out. On-time rows make one count per key and pane.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    n_windows = size_ms // slide_ms
-    panes = (events.groupBy(*keys, t.next_boundary(ts_ms_col, slide_ms).alias("pane_end_ms"),
-                            first_open_window(ts_ms_col, wm_col, size_ms, slide_ms).alias("_k0"))
-             .agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_k0") < F.lit(n_windows)))
-    first_open = F.col("pane_end_ms") + F.col("_k0") * F.lit(slide_ms)
-    last = F.col("pane_end_ms") + F.lit((n_windows - 1) * slide_ms)
-    fanned = panes.select(*keys, "_n", F.explode(F.sequence(first_open, last, F.lit(slide_ms)))
-                          .alias("window_end_ms"))
-    counts = fanned.groupBy(*keys, "window_end_ms").agg(F.sum("_n").cast("long").alias(count_col))
-    return counts.select(*keys, (F.col("window_end_ms") - F.lit(size_ms)).alias("window_start_ms"),
-                         "window_end_ms", count_col)
-
-
-def within_watermark(events: DataFrame, window_end: str, wm_col: str = "wm_ms") -> DataFrame:
-    """Rows whose (tumbling) window end is above their watermark, or with no watermark yet."""
-    return events.where(F.col(wm_col).isNull() | (F.col(window_end) > F.col(wm_col)))
+    pane_end = t.next_boundary(ts_ms_col, slide_ms)
+    return (events.select(key, pane_end.alias("pane_end_ms"), first_open_window(ts_ms_col, wm_col, size_ms, slide_ms).alias("_skipped"))
+            .where((F.col("_skipped") < size_ms // slide_ms) & F.try_add("pane_end_ms", F.lit(size_ms - slide_ms)).isNotNull())
+            .groupBy(key, "pane_end_ms", (F.col("pane_end_ms") + F.col("_skipped") * slide_ms).alias("open_from_ms"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def closed_window_counts(panes: DataFrame, key: str, size_ms: int, slide_ms: int, after_ms: int | None,
+                         upto_ms: int | None) -> DataFrame:
+    """Sums of ``open_pane_counts`` for the windows that end after ``after_ms`` and by ``upto_ms``: ``key, window_end_ms, n``."""
+    first, last = F.col("open_from_ms"), F.col("pane_end_ms") + F.lit(size_ms - slide_ms)
+    if after_ms is not None:
+        first = F.greatest(first, F.lit((after_ms // slide_ms + 1) * slide_ms))
+    if upto_ms is not None:
+        last = F.least(last, F.lit(upto_ms // slide_ms * slide_ms))
+    ends = panes.select(key, "n", first.alias("_first"), last.alias("_last")).where("_first <= _last")
+    return (ends.select(key, "n", F.explode(F.sequence("_first", "_last", F.lit(slide_ms))).alias("window_end_ms"))
+            .groupBy(key, "window_end_ms").agg(F.sum("n").alias("n")))

@@ -45,3 +45,37 @@ def put_in_place(spark: SparkSession, staged: str, target: str) -> None:
         target_path, files = _file_system(spark, target)
         files.mkdirs(target_path.getParent())
     move(spark, staged, target)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders and files in ``path``; none if it does not exist."""
+    jvm_path, files = _file_system(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(jvm_path)] if files.exists(jvm_path) else []
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file in one step: readers see the old text or the new one."""
+    jvm_path, files = _file_system(spark, path)
+    staged, _ = _file_system(spark, staging_path(path))
+    files.mkdirs(jvm_path.getParent())
+    out = files.create(staged)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark._sc._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration()).rename(staged, jvm_path, options)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or none if it does not exist."""
+    jvm_path, files = _file_system(spark, path)
+    if not files.exists(jvm_path):
+        return None
+    stream = files.open(jvm_path)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -1,27 +1,16 @@
 """Exactly-once outputs of ``foreachBatch`` writers.
 
 A micro-batch may be replayed after a failure. Each attempt is written to a hidden
-folder, and renaming it to the batch's own folder is the commit: a replay runs in
-full, which keeps Spark's state and later outputs right, but finds the folder in
-place and leaves it. Readers, streams among them, see finished batches only.
-``_commits`` notes the running maxima of each batch for the next one.
+folder, and renaming it to the batch's own folder is the commit: a replay finds the
+folder in place and leaves it. Readers, streams among them, see finished batches only.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickscope.sources import folders
 
-COMMITS = "_commits"
-COMMIT_SCHEMA = "batch_id long, path string, committed_ms long, max_ts_ms long, max_order long"
-# Commit records are partitioned by batch_id // BATCHES_PER_BUCKET, so looking up
-# a few batches reads one or two small folders however long the stream has run.
-BATCHES_PER_BUCKET = 1024
-
 
 class CommittedOutput:
     """An output folder filled batch by batch, each batch exactly once."""
@@ -31,58 +20,23 @@ class CommittedOutput:
         self.fmt = fmt
         self.partition_by = partition_by
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/{COMMITS}"
-
-    def commits(self, spark: SparkSession, batch_ids: list[int] | None = None) -> DataFrame:
-        """One row per committed batch (the first commit wins), optionally only ``batch_ids``."""
-        try:
-            log = spark.read.schema(f"{COMMIT_SCHEMA}, bucket long").parquet(self.commits_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            return spark.createDataFrame([], COMMIT_SCHEMA)
-        if batch_ids is not None:
-            buckets = sorted({b // BATCHES_PER_BUCKET for b in batch_ids})
-            log = log.where(F.col("bucket").isin(buckets) & F.col("batch_id").isin(list(batch_ids)))
-        log = log.drop("bucket")
-        first = log.groupBy("batch_id").agg(F.min_by(F.struct(*log.columns), "committed_ms").alias("c"))
-        return first.select("c.*")
+    def batch_path(self, batch: int | str) -> str:
+        return f"{self.root}/batch-{batch:012d}" if isinstance(batch, int) else f"{self.root}/batch-{batch}"
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.root}/batch-{batch_id:012d}"
-
-    def write(self, spark: SparkSession, batch_id: int, df: DataFrame,
-              max_ts_ms: int | None = None, max_order: int | None = None) -> None:
+    def write(self, spark: SparkSession, batch: int | str, df: DataFrame) -> None:
         """Run one batch and commit it, unless an earlier attempt did."""
-        path = self.batch_path(batch_id)
+        path = self.batch_path(batch)
+        if folders.exists(spark, path):
+            return
         staged = folders.staging_path(path)
         writer = df.write.format(self.fmt)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.save(staged)
-        if not folders.exists(spark, path):
-            folders.move(spark, staged, path)
-        record = spark.createDataFrame([(batch_id, path, int(time.time() * 1000), max_ts_ms, max_order)],
-                                       COMMIT_SCHEMA).withColumn("bucket", F.lit(batch_id // BATCHES_PER_BUCKET))
-        record.coalesce(1).write.mode("append").partitionBy("bucket").parquet(self.commits_path)
-
-    def batch_glob(self) -> str:
-        """Glob of every finished batch, for a file stream reading this output."""
-        return f"{self.root}/batch-*"
+        folders.move(spark, staged, path)
 
-    def read(self, spark: SparkSession, schema=None, commits_where=None) -> DataFrame:
-        """Union of every committed batch, or of those whose commit record matches ``commits_where``."""
-        commits = self.commits(spark)
-        if commits_where is not None:
-            commits = commits.where(commits_where)
-        paths = [r["path"] for r in commits.select("path").collect()]
-        reader = spark.read.format(self.fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        if not paths:
-            if schema is None:
-                raise FileNotFoundError(f"no committed batch under {self.root}")
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All finished batches."""
+        if not any(name.startswith("batch-") for name in folders.names_in(spark, self.root)):
             return spark.createDataFrame([], schema)
-        return reader.load(paths)
+        return spark.read.format(self.fmt).schema(schema).load(f"{self.root}/batch-*")

@@ -1,24 +1,16 @@
 """Structured Streaming forms of the clickstream jobs.
 
-Every job reads its log as an unbounded stream of appended Parquet files with an
-explicit schema, keeps its state and progress in checkpoints under one job
-folder, and writes each micro-batch's output exactly once (see
+Every job reads its log as an unbounded stream of appended files, keeps its state and
+progress under one job folder, and writes each micro-batch's output exactly once (see
 ``committed.CommittedOutput``). A restart with the same folder resumes where the
 previous run stopped.
 
-Windowed jobs run in two stages. The *arrivals* stage stamps every row with its
-own watermark (``arrivals.py``); the windowed stage is a native watermarked
-aggregation (``withWatermark`` + ``window``, append mode) over the stamped rows
-that keeps a row in a window only while the window's end is above the row's
-watermark. Spark emits each window once, when its own watermark passes the end;
-the per-window results (ranking, distinct counts) are computed on those closed
-windows in ``foreachBatch``. With ``end_of_input`` (the default) the
-available input is the whole input: once it is processed, windows still open are
-computed from the stamped rows by the same batch operators and emitted. Leave it
-off for a run that a later run will continue. With ``trigger`` (for example
-``"1 minute"``) the queries start live on that processing-time trigger and keep
-running (``spark.streams.active``); the function returns the result table as it
-stands, which grows as windows close.
+Trending items, visitors and daily activity are windowed counts (``windows.py``). With
+``end_of_input`` (the default) the available input is the whole input, and windows still
+open are emitted at its end; leave it off for a run that a later run will continue. With
+``trigger`` (for example ``"1 minute"``) the queries start live on that processing-time
+trigger and keep running (``spark.streams.active``); the function returns the result table
+as it stands, which grows as windows close.
 
 Risk alerts need no window: an ``applyInPandasWithState`` function keeps each
 user's count per UTC day, alerts in the micro-batch where the threshold is
@@ -37,24 +29,22 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
-from clickscope import schemas
 from clickscope.functions import text
 from clickscope.functions import time as t
 from clickscope.operators import activity
 from clickscope.operators.ranking import top_n
-from clickscope.operators.watermark import sliding_counts_within_watermark, within_watermark
 from clickscope.plans.ingest import WRITTEN_SCHEMA, ingest_output, utc_day
 from clickscope.session import ensure_utc, new_run_dir
 from clickscope.sources import event_log, sinks
 from clickscope.sources.tables import stream_table
-from clickscope.streaming.arrivals import arrivals_stream, start_arrivals
 from clickscope.streaming.committed import CommittedOutput
+from clickscope.streaming.logs import LiveLog, table_log, text_log
+from clickscope.streaming.windows import WindowedCounts, await_done, start_each_batch
 
 # The state function runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,7 +59,7 @@ DEFAULT_THRESHOLD = activity.DEFAULT_THRESHOLD
 
 @dataclass
 class JobFolder:
-    """Checkpoints, stamped arrivals and outputs of one streaming job."""
+    """Checkpoints, window counts and outputs of one streaming job."""
 
     root: str
 
@@ -80,141 +70,45 @@ class JobFolder:
         return CommittedOutput(f"{self.root}/{name}", fmt, partition_by)
 
 
-def job_folder(spark: SparkSession, job: str, root: str | None) -> JobFolder:
-    ensure_utc(spark)
-    return JobFolder(root.rstrip("/") if root else new_run_dir(spark, job))
-
-
-def await_done(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an available-now query and surface its failure."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query {query.name or query.id} failed: {query.exception()}")
-    return query
-
+@dataclass(frozen=True)
+class Run:
+    """How far a run goes: to the end of the input, to the end of what is there, or on and on by a trigger."""
 
-def end_of_input_point(spark: SparkSession, result: CommittedOutput, end_col: str,
-                       schema: str) -> tuple[int | None, int]:
-    """Where ending the input starts: the last emitted window end, and the flush's batch id.
-
-    Spark emits windows in watermark order, so every window ending at or before
-    the latest emitted end has been emitted (or was empty). Reading that point
-    from the committed results, not from the query's progress, keeps it right
-    after a restart with no new data. The flush commits under a negative id
-    derived from the last stream batch, so it never meets a stream batch id and
-    a repeated end of input writes nothing twice.
-    """
-    emitted_to = result.read(spark, schema).agg(F.max(end_col)).first()[0]
-    last = result.commits(spark).agg(F.max(F.when(F.col("batch_id") >= 0, F.col("batch_id")))).first()[0]
-    return emitted_to, -((last if last is not None else -1) + 2)
+    end_of_input: bool = True
+    trigger: str | None = None
 
 
-def _timed_source(spark: SparkSession, source_dir: str, table: str,
-                  max_files_per_trigger: int | None) -> DataFrame:
-    return (stream_table(spark, source_dir, table, max_files_per_trigger)
-            .withColumn("ts_ms", t.seconds_to_ms("ts_sec")))
+def job_folder(spark: SparkSession, job: str, root: str | None) -> JobFolder:
+    ensure_utc(spark)
+    return JobFolder(root.rstrip("/") if root else new_run_dir(spark, job))
 
 
-def _stamped_schema(table: str) -> T.StructType:
-    base = T.StructType(list(schemas.TABLES[table].fields))
-    for name in ("ts_ms", "prior_max_ms", "wm_ms"):
-        base = base.add(name, T.LongType())
-    return base
+def _behavior_log(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> LiveLog:
+    return table_log(spark, data_dir, "user_behavior", "log_offset", max_files_per_trigger)
 
 
-def _run_stamping(spark: SparkSession, folder: JobFolder, source_dir: str, table: str, order_col: str,
-                  delay_ms: int, max_files_per_trigger: int | None, trigger: str | None = None) -> CommittedOutput:
-    arrivals = folder.output("arrivals")
-    source = _timed_source(spark, source_dir, table, max_files_per_trigger)
-    query = start_arrivals(spark, source, arrivals, folder.checkpoint("arrivals"), order_col, delay_ms, trigger)
-    if trigger is None:
-        await_done(query)
-    return arrivals
-
-
-def _open_window_counts(stamped: DataFrame, keys: list[str], keep: Column, size_ms: int,
-                        slide_ms: int, delay_ms: int) -> DataFrame:
-    """The native windowed count over stamped rows: rows leave a window once past their watermark."""
-    marked = stamped.withColumn("ts", t.ms_to_timestamp("ts_ms")).withWatermark("ts", t.interval(delay_ms))
-    # The predicate mentions the event time so that it stays above the watermark
-    # node and every row, kept or not, moves the watermark.
-    kept = marked.where(F.when(keep, F.col("ts")).isNotNull())
-    window = (F.window("ts", t.interval(size_ms)) if size_ms == slide_ms
-              else F.window("ts", t.interval(size_ms), t.interval(slide_ms)))
-    windowed = kept.select(window.alias("window"), *keys, "wm_ms")
-    windowed = windowed.where(F.col("wm_ms").isNull() | (F.unix_millis(F.col("window.end")) > F.col("wm_ms")))
-    return windowed.groupBy("window", *keys).agg(F.count(F.lit(1)).alias("n"))
-
-
-def _rows_of_open_windows(rows: DataFrame, emitted_to: int | None, size_ms: int) -> DataFrame:
-    """Stamped rows that can fall in a window ending after ``emitted_to``.
-
-    A window ending after the last watermark holds only times above
-    ``emitted_to - size_ms``; the filter prunes older files by their statistics,
-    so ending the input reads about one window length of history.
-    """
-    if emitted_to is None:
-        return rows
-    return rows.where(F.col("ts_ms") >= F.lit(emitted_to - size_ms))
+# ---------------------------------------------------------------- sliding counts
 
+ITEM_VIEWS = "behavior = 'pv' and item_id is not null"
 
-def _window_bounds(df: DataFrame) -> list[Column]:
-    return [F.unix_millis(F.col("window.start")).alias("window_start_ms"),
-            F.unix_millis(F.col("window.end")).alias("window_end_ms")]
 
+def _ranked_schema(key: str) -> str:
+    return f"window_start_ms long, window_end_ms long, rnk long, {key} string, views long"
 
-def _start_each_batch(df: DataFrame, checkpoint: str, handler, trigger: str | None = None) -> StreamingQuery:
-    """Start ``handler`` on each micro-batch; available-now without ``trigger``, else live."""
-    writer = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(handler))
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    query = writer.start()
-    return await_done(query) if trigger is None else query
 
+def _top_job(spark: SparkSession, log: LiveLog, folder: JobFolder, key: str, keep: str, delay_ms: int, n: int, run: Run) -> DataFrame:
+    """The ``n`` most frequent keys of every closed sliding hour; each leaderboard is also fed as text."""
+    result, feed = folder.output("result"), folder.output("feed", fmt="text")
 
-# ---------------------------------------------------------------- sliding counts
+    def emit(counts: DataFrame, batch: int | str) -> None:
+        counts = counts.select(key, (F.col("window_end_ms") - SIZE_MS).alias("window_start_ms"), "window_end_ms", F.col("n").alias("views"))
+        result.write(spark, batch, top_n(counts, "window_end_ms", "views", key, n).select("window_start_ms", "window_end_ms", "rnk", key, "views"))
+        boards = text.leaderboards(spark.read.schema(_ranked_schema(key)).parquet(result.batch_path(batch)), key_col=key)
+        feed.write(spark, batch, boards.orderBy("window_end_ms").select(F.col("report").alias("value")))
 
-def _sliding_job(spark: SparkSession, source_dir: str, folder: JobFolder, table: str, order_col: str,
-                 key: str, keep: Column, delay_ms: int, n: int | None, feed: bool,
-                 max_files_per_trigger: int | None, end_of_input: bool,
-                 trigger: str | None) -> tuple[CommittedOutput, CommittedOutput]:
-    """Sliding-window counts (and, with ``n``, their per-window top ``n``) of a stream."""
-    arrivals = _run_stamping(spark, folder, source_dir, table, order_col, delay_ms, max_files_per_trigger,
-                             trigger)
-    result = folder.output("result")
-    feed_out = folder.output("feed", fmt="text")
-    result_schema = (f"{key} string, window_start_ms long, window_end_ms long, views long" if n is None else
-                     f"window_start_ms long, window_end_ms long, rnk long, {key} string, views long")
-
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        if n is None:
-            result.write(spark, batch_id, counts)
-            return
-        ranked = top_n(counts, "window_end_ms", "views", key, n)
-        ranked = ranked.select("window_start_ms", "window_end_ms", "rnk", key, "views")
-        result.write(spark, batch_id, ranked)
-        if feed:
-            boards = text.leaderboards(spark.read.parquet(result.batch_path(batch_id)), key_col=key)
-            feed_out.write(spark, batch_id, boards.orderBy("window_end_ms").select(F.col("report").alias("value")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(key, *_window_bounds(batch), F.col("n").cast("long").alias("views"))
-        publish(counts, batch_id)
-
-    stamped = arrivals_stream(spark, arrivals, _stamped_schema(table))
-    windowed = _open_window_counts(stamped, [key], keep, SIZE_MS, SLIDE_MS, delay_ms)
-    _start_each_batch(windowed, folder.checkpoint("windows"), handle, trigger)
-    if trigger is not None or not end_of_input:
-        return result, feed_out
-
-    # End of input: windows still open in the query's state.
-    emitted_to, flush_id = end_of_input_point(spark, result, "window_end_ms", result_schema)
-    rows = _rows_of_open_windows(arrivals.read(spark, _stamped_schema(table)).where(keep), emitted_to, SIZE_MS)
-    counts = sliding_counts_within_watermark(rows, key, SIZE_MS, SLIDE_MS)
-    if emitted_to is not None:
-        counts = counts.where(F.col("window_end_ms") > F.lit(emitted_to))
-    publish(counts.select(key, "window_start_ms", "window_end_ms", "views"), flush_id)
-    return result, feed_out
+    WindowedCounts(spark, f"{folder.root}/windows", key, keep, SIZE_MS, SLIDE_MS, delay_ms, emit).run(
+        log, folder.checkpoint("windows"), run.end_of_input, run.trigger)
+    return result.read(spark, _ranked_schema(key))
 
 
 def stream_sliding_item_views(spark: SparkSession, data_dir: str, delay_ms: int = HOT_ITEMS_DELAY_MS,
@@ -222,9 +116,14 @@ def stream_sliding_item_views(spark: SparkSession, data_dir: str, delay_ms: int
                               end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
     """Streaming page views per item and sliding hour over ``user_behavior`` files in ``data_dir``."""
     folder = job_folder(spark, "stream_sliding_item_views", root)
-    keep = (F.col("behavior") == "pv") & F.col("item_id").isNotNull()
-    result, _ = _sliding_job(spark, data_dir, folder, "user_behavior", "log_offset", "item_id", keep,
-                             delay_ms, None, False, max_files_per_trigger, end_of_input, trigger)
+    result = folder.output("result")
+
+    def emit(counts: DataFrame, batch: int | str) -> None:
+        result.write(spark, batch, counts.select("item_id", (F.col("window_end_ms") - SIZE_MS).alias("window_start_ms"), "window_end_ms",
+                                                 F.col("n").alias("views")))
+
+    WindowedCounts(spark, f"{folder.root}/windows", "item_id", ITEM_VIEWS, SIZE_MS, SLIDE_MS, delay_ms, emit).run(
+        _behavior_log(spark, data_dir, max_files_per_trigger), folder.checkpoint("windows"), end_of_input, trigger)
     return result.read(spark, "item_id string, window_start_ms long, window_end_ms long, views long")
 
 
@@ -232,11 +131,8 @@ def stream_hot_items(spark: SparkSession, data_dir: str, n: int = 5, delay_ms: i
                      root: str | None = None, max_files_per_trigger: int | None = None,
                      end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
     """Streaming trending-items leaderboard; each closed window is ranked once and fed as text."""
-    folder = job_folder(spark, "stream_hot_items", root)
-    keep = (F.col("behavior") == "pv") & F.col("item_id").isNotNull()
-    result, _ = _sliding_job(spark, data_dir, folder, "user_behavior", "log_offset", "item_id", keep,
-                             delay_ms, n, True, max_files_per_trigger, end_of_input, trigger)
-    ranked = result.read(spark, "window_start_ms long, window_end_ms long, rnk long, item_id string, views long")
+    log = _behavior_log(spark, data_dir, max_files_per_trigger)
+    ranked = _top_job(spark, log, job_folder(spark, "stream_hot_items", root), "item_id", ITEM_VIEWS, delay_ms, n, Run(end_of_input, trigger))
     return ranked.select("window_end_ms", "rnk", "item_id", "views")
 
 
@@ -244,98 +140,51 @@ def stream_hot_pages(spark: SparkSession, data_dir: str, n: int = 5, delay_ms: i
                      root: str | None = None, max_files_per_trigger: int | None = None,
                      end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
     """Streaming top URLs of every sliding hour over ``page_requests`` files in ``data_dir``."""
-    folder = job_folder(spark, "stream_hot_pages", root)
-    keep = F.col("url").isNotNull()
-    result, _ = _sliding_job(spark, data_dir, folder, "page_requests", "request_id", "url", keep,
-                             delay_ms, n, False, max_files_per_trigger, end_of_input, trigger)
-    return result.read(spark, "window_start_ms long, window_end_ms long, rnk long, url string, views long")
+    log = table_log(spark, data_dir, "page_requests", "request_id", max_files_per_trigger)
+    return _top_job(spark, log, job_folder(spark, "stream_hot_pages", root), "url", "url is not null", delay_ms, n, Run(end_of_input, trigger))
 
 
 # ---------------------------------------------------------------- tumbling windows
 
+HOURLY_SCHEMA = "window_start_ms long, window_end_ms long, active_users long"
+DAILY_SCHEMA = "user_id string, day_end_ms long, event_count long"
+
+
+def _visitors_job(spark: SparkSession, log: LiveLog, folder: JobFolder, delay_ms: int, run: Run) -> DataFrame:
+    """Distinct viewers of every closed hour, and the visitor feed's lines."""
+    result, feed = folder.output("result"), folder.output("feed", fmt="text")
+
+    def emit(counts: DataFrame, batch: int | str) -> None:  # a row per hour and user
+        hourly = counts.groupBy((F.col("window_end_ms") - t.HOUR_MS).alias("window_start_ms"), "window_end_ms").agg(F.count(F.lit(1)).alias("active_users"))
+        result.write(spark, batch, hourly)
+        written = spark.read.schema(HOURLY_SCHEMA).parquet(result.batch_path(batch))
+        feed.write(spark, batch, written.orderBy("window_start_ms").select(text.active_users_line().alias("value")))
+
+    WindowedCounts(spark, f"{folder.root}/windows", "user_id", "behavior = 'pv' and user_id is not null", t.HOUR_MS, t.HOUR_MS, delay_ms, emit).run(
+        log, folder.checkpoint("windows"), run.end_of_input, run.trigger)
+    return result.read(spark, HOURLY_SCHEMA)
+
+
 def stream_active_users(spark: SparkSession, data_dir: str, delay_ms: int = ACTIVE_USERS_DELAY_MS,
                         root: str | None = None, max_files_per_trigger: int | None = None,
                         end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
-    """Streaming exact distinct page-viewing users per UTC hour, each hour emitted once.
-
-    The windowed stage keeps one row per (hour, user) in state; the closed
-    hours of a micro-batch carry all their users, so counting them per batch is
-    exact. Each hour's visitor-feed line is appended as it closes.
-    """
-    folder = job_folder(spark, "stream_active_users", root)
-    arrivals = _run_stamping(spark, folder, data_dir, "user_behavior", "log_offset", delay_ms,
-                             max_files_per_trigger, trigger)
-    result = folder.output("result")
-    feed_out = folder.output("feed", fmt="text")
-    keep = (F.col("behavior") == "pv") & F.col("user_id").isNotNull()
-
-    def publish(hourly: DataFrame, batch_id: int) -> None:
-        result.write(spark, batch_id, hourly)
-        written = spark.read.parquet(result.batch_path(batch_id))
-        feed_out.write(spark, batch_id, written.orderBy("window_start_ms")
-                       .select(text.active_users_line().alias("value")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        hourly = (batch.groupBy(*_window_bounds(batch))
-                  .agg(F.count(F.lit(1)).alias("active_users")))
-        publish(hourly, batch_id)
-
-    stamped = arrivals_stream(spark, arrivals, _stamped_schema("user_behavior"))
-    pairs = _open_window_counts(stamped, ["user_id"], keep, t.HOUR_MS, t.HOUR_MS, delay_ms)
-    _start_each_batch(pairs, folder.checkpoint("windows"), handle, trigger)
-    hourly_schema = "window_start_ms long, window_end_ms long, active_users long"
-    if trigger is not None or not end_of_input:
-        return result.read(spark, hourly_schema)
-
-    emitted_to, flush_id = end_of_input_point(spark, result, "window_end_ms", hourly_schema)
-    rows = (_rows_of_open_windows(arrivals.read(spark, _stamped_schema("user_behavior")).where(keep),
-                                  emitted_to, t.HOUR_MS)
-            .withColumn("window_end_ms", t.next_boundary("ts_ms", t.HOUR_MS)))
-    rows = within_watermark(rows, "window_end_ms")
-    if emitted_to is not None:
-        rows = rows.where(F.col("window_end_ms") > F.lit(emitted_to))
-    hourly = (rows.groupBy((F.col("window_end_ms") - F.lit(t.HOUR_MS)).alias("window_start_ms"), "window_end_ms")
-              .agg(F.countDistinct("user_id").alias("active_users")))
-    publish(hourly, flush_id)
-    return result.read(spark, hourly_schema)
+    """Streaming exact distinct page-viewing users per UTC hour, each hour emitted once."""
+    return _visitors_job(spark, _behavior_log(spark, data_dir, max_files_per_trigger), job_folder(spark, "stream_active_users", root),
+                         delay_ms, Run(end_of_input, trigger))
 
 
-DAILY_SCHEMA = "user_id string, day_end_ms long, event_count long"
+def _daily_job(spark: SparkSession, log: LiveLog, folder: JobFolder, delay_ms: int, run: Run) -> DataFrame:
+    """Each user's events of every closed UTC day, also as ``user,count`` lines partitioned by day."""
+    result, lines = folder.output("daily"), folder.output("daily_report", fmt="text", partition_by=("day",))
 
+    def emit(counts: DataFrame, batch: int | str) -> None:
+        result.write(spark, batch, counts.select("user_id", F.col("window_end_ms").alias("day_end_ms"), F.col("n").alias("event_count")))
+        written = spark.read.schema(DAILY_SCHEMA).parquet(result.batch_path(batch))
+        lines.write(spark, batch, written.select(text.daily_line().alias("value"), utc_day(F.col("day_end_ms") - F.lit(t.DAY_MS)).alias("day")))
 
-def _daily_job(spark: SparkSession, data_dir: str, folder: JobFolder, delay_ms: int,
-               max_files_per_trigger: int | None, end_of_input: bool, trigger: str | None) -> CommittedOutput:
-    arrivals = _run_stamping(spark, folder, data_dir, "user_behavior", "log_offset", delay_ms,
-                             max_files_per_trigger, trigger)
-    result = folder.output("daily")
-    lines = folder.output("daily_report", fmt="text", partition_by=("day",))
-    keep = F.col("user_id").isNotNull()
-
-    def publish(daily: DataFrame, batch_id: int) -> None:
-        result.write(spark, batch_id, daily)
-        written = spark.read.parquet(result.batch_path(batch_id))
-        day = utc_day(F.col("day_end_ms") - F.lit(t.DAY_MS))
-        lines.write(spark, batch_id, written.select(text.daily_line().alias("value"), day.alias("day")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.select("user_id", F.unix_millis(F.col("window.end")).alias("day_end_ms"),
-                             F.col("n").cast("long").alias("event_count")), batch_id)
-
-    stamped = arrivals_stream(spark, arrivals, _stamped_schema("user_behavior"))
-    counts = _open_window_counts(stamped, ["user_id"], keep, t.DAY_MS, t.DAY_MS, delay_ms)
-    _start_each_batch(counts, folder.checkpoint("days"), handle, trigger)
-    if trigger is not None or not end_of_input:
-        return result
-
-    emitted_to, flush_id = end_of_input_point(spark, result, "day_end_ms", DAILY_SCHEMA)
-    rows = (_rows_of_open_windows(arrivals.read(spark, _stamped_schema("user_behavior")).where(keep),
-                                  emitted_to, t.DAY_MS)
-            .withColumn("day_end_ms", t.day_end("ts_ms")))
-    rows = within_watermark(rows, "day_end_ms")
-    if emitted_to is not None:
-        rows = rows.where(F.col("day_end_ms") > F.lit(emitted_to))
-    publish(rows.groupBy("user_id", "day_end_ms").agg(F.count(F.lit(1)).alias("event_count")), flush_id)
-    return result
+    WindowedCounts(spark, f"{folder.root}/days", "user_id", "user_id is not null", t.DAY_MS, t.DAY_MS, delay_ms, emit).run(
+        log, folder.checkpoint("days"), run.end_of_input, run.trigger)
+    return result.read(spark, DAILY_SCHEMA)
 
 
 def stream_daily_user_activity(spark: SparkSession, data_dir: str, delay_ms: int = DAILY_DELAY_MS,
@@ -345,9 +194,8 @@ def stream_daily_user_activity(spark: SparkSession, data_dir: str, delay_ms: int
 
     Also appends the ``user,count`` lines to a text output partitioned by day.
     """
-    folder = job_folder(spark, "stream_daily_user_activity", root)
-    result = _daily_job(spark, data_dir, folder, delay_ms, max_files_per_trigger, end_of_input, trigger)
-    return result.read(spark, "user_id string, day_end_ms long, event_count long")
+    return _daily_job(spark, _behavior_log(spark, data_dir, max_files_per_trigger), job_folder(spark, "stream_daily_user_activity", root),
+                      delay_ms, Run(end_of_input, trigger))
 
 
 # ---------------------------------------------------------------- risk alerts
@@ -360,7 +208,7 @@ ALERT_STATE_SCHEMA = "users array<string>, counts array<long>"
 DEFAULT_STATE_BUCKETS = 256
 
 
-def _alert_state(threshold: int):
+def _alert_state(threshold: int, order: list[str]):
     """State function over one (user bucket, UTC day): each user's event count, capped at the threshold."""
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -368,8 +216,7 @@ def _alert_state(threshold: int):
             known = pd.Series(list(counts), index=list(users), dtype="int64")
         else:
             known = pd.Series(dtype="int64")
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["user_id", "log_offset"],
-                                                                       kind="mergesort")
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["user_id", *order], kind="mergesort")
         before = rows["user_id"].map(known).fillna(0).astype("int64").to_numpy()
         position = rows.groupby("user_id", sort=False).cumcount().to_numpy() + 1
         hit = (before < threshold) & (before + position == threshold)
@@ -384,56 +231,62 @@ def _alert_state(threshold: int):
     return update
 
 
-def _first_rows(threshold: int):
-    """Keep each batch's first ``threshold`` rows of a user-day; the counts are capped there anyway."""
+def _first_rows(threshold: int, order: list[str]):
+    """Keep each batch's first ``threshold`` rows of a user-day; the counts are capped there anyway.
+
+    ``position`` numbers the rows as they were read.
+    """
 
     def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read = 0
         for rows in batches:
-            rows = rows.sort_values("log_offset", kind="mergesort")
+            rows = rows.assign(position=range(read, read + len(rows))).sort_values(order, kind="mergesort")
+            read += len(rows)
             yield rows[rows.groupby(["user_id", "day_start_ms"], sort=False).cumcount() < threshold]
 
     return trim
 
 
-def alert_stream(source: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                 state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """Alerts of a stream of timed events (``user_id, log_offset, ts_ms``).
+def alert_stream(log: LiveLog, threshold: int = DEFAULT_THRESHOLD, state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
+    """Alerts of a live log with ``user_id``.
 
-    Within a user and UTC day, rows are numbered in arrival order (micro-batch, then
-    offset); the row numbered ``threshold`` alerts, in the micro-batch that brings
+    Within a user and UTC day, rows are numbered in arrival order (micro-batch, then the
+    log's own order); the row numbered ``threshold`` alerts, in the micro-batch that brings
     it. No row is too late: state is kept for every user-day seen.
     """
-    rows = (source.where(F.col("user_id").isNotNull() & F.col("ts_ms").isNotNull())
+    rows = (log.rows.where(F.col("user_id").isNotNull() & F.col("ts_ms").isNotNull())
             .select(F.pmod(F.xxhash64("user_id"), F.lit(state_buckets)).alias("bucket"),
-                    t.day_start("ts_ms").alias("day_start_ms"), "user_id", "log_offset", "ts_ms"))
-    first = rows.mapInPandas(_first_rows(threshold), rows.schema)
+                    t.day_start("ts_ms").alias("day_start_ms"), "user_id", "ts_ms", *log.order))
+    order = [*log.order, "position"]
+    first = rows.mapInPandas(_first_rows(threshold, order), T.StructType([*rows.schema.fields, T.StructField("position", T.LongType())]))
     return (first.groupBy("bucket", "day_start_ms")
-            .applyInPandasWithState(_alert_state(threshold), ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", "NoTimeout"))
+            .applyInPandasWithState(_alert_state(threshold, order), ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", "NoTimeout"))
 
 
-def _alerts_job(spark: SparkSession, data_dir: str, folder: JobFolder, threshold: int,
-                label: str | None, max_files_per_trigger: int | None, trigger: str | None) -> CommittedOutput:
-    result = folder.output("alerts")
-    feed_out = folder.output("alert_feed", fmt="text")
+def _alerts_job(spark: SparkSession, log: LiveLog, folder: JobFolder, threshold: int, label: str | None, trigger: str | None) -> DataFrame:
+    result, feed = folder.output("alerts"), folder.output("alert_feed", fmt="text")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        result.write(spark, batch_id, batch)
-        written = spark.read.parquet(result.batch_path(batch_id))
-        feed_out.write(spark, batch_id, written.orderBy("ts_ms", "user_id")
-                       .select(sinks.labelled(text.alert_line(), label).alias("value")))
+    def handle(batch: DataFrame, number: int) -> None:
+        # A replay must run in full, or Spark's state would miss the batch.
+        alerts = batch.persist()
+        try:
+            alerts.count()
+            result.write(spark, number, alerts)
+        finally:
+            alerts.unpersist()
+        written = spark.read.schema(ALERT_SCHEMA).parquet(result.batch_path(number))
+        feed.write(spark, number, written.orderBy("ts_ms", "user_id").select(sinks.labelled(text.alert_line(), label).alias("value")))
 
-    alerts = alert_stream(_timed_source(spark, data_dir, "user_behavior", max_files_per_trigger), threshold)
-    _start_each_batch(alerts, folder.checkpoint("alerts"), handle, trigger)
-    return result
+    start_each_batch(alert_stream(log, threshold), folder.checkpoint("alerts"), handle, trigger)
+    return result.read(spark, ALERT_SCHEMA)
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD,
                        label: str | None = sinks.ALERT_LABEL, root: str | None = None,
                        max_files_per_trigger: int | None = None, trigger: str | None = None) -> DataFrame:
     """Streaming risk alerts: a user's ``threshold``-th event of a UTC day, in arrival order."""
-    folder = job_folder(spark, "stream_risk_alerts", root)
-    result = _alerts_job(spark, data_dir, folder, threshold, label, max_files_per_trigger, trigger)
-    return result.read(spark, ALERT_SCHEMA)
+    return _alerts_job(spark, _behavior_log(spark, data_dir, max_files_per_trigger), job_folder(spark, "stream_risk_alerts", root),
+                       threshold, label, trigger)
 
 
 def stream_risk_and_daily_report(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD,
@@ -441,14 +294,36 @@ def stream_risk_and_daily_report(spark: SparkSession, data_dir: str, threshold:
                                  max_files_per_trigger: int | None = None,
                                  end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
     """One event stream, two queries with their own checkpoints: immediate alerts and the daily report."""
-    folder = job_folder(spark, "stream_risk_and_daily_report", root)
-    alerts = _alerts_job(spark, data_dir, folder, threshold, sinks.ALERT_LABEL, max_files_per_trigger, trigger)
-    daily = _daily_job(spark, data_dir, folder, delay_ms, max_files_per_trigger, end_of_input, trigger)
-    return (alerts.read(spark, ALERT_SCHEMA)
-            .select(F.lit("alert").alias("kind"), "user_id", F.col("ts_ms").alias("time_ms"), "event_count")
-            .unionByName(daily.read(spark, "user_id string, day_end_ms long, event_count long")
-                         .select(F.lit("daily").alias("kind"), "user_id",
-                                 F.col("day_end_ms").alias("time_ms"), "event_count")))
+    folder, log = job_folder(spark, "stream_risk_and_daily_report", root), _behavior_log(spark, data_dir, max_files_per_trigger)
+    alerts = _alerts_job(spark, log, folder, threshold, sinks.ALERT_LABEL, trigger)
+    daily = _daily_job(spark, log, folder, delay_ms, Run(end_of_input, trigger))
+    return (alerts.select(F.lit("alert").alias("kind"), "user_id", F.col("ts_ms").alias("time_ms"), "event_count")
+            .unionByName(daily.select(F.lit("daily").alias("kind"), "user_id", F.col("day_end_ms").alias("time_ms"), "event_count")))
+
+
+# ---------------------------------------------------------------- text log
+
+def stream_text_log_reports(spark: SparkSession, path: str, root: str | None = None, max_files_per_trigger: int | None = None,
+                            end_of_input: bool = True, trigger: str | None = None) -> DataFrame:
+    """All jobs live on a growing folder of text files: every text they publish, as ``output, text``.
+
+    ``output`` is ``hot_items`` (leaderboards), ``active_users`` (visitor lines), ``alert`` or ``daily``.
+    Each job reads the files as a stream of its own, with its own feed and checkpoint under ``root``.
+    Lines count in the order in which they stand in the files, the older file first.
+    """
+    folder, run = job_folder(spark, "stream_text_log_reports", root), Run(end_of_input, trigger)
+
+    def job(name: str) -> tuple[LiveLog, JobFolder]:
+        return text_log(spark, path, max_files_per_trigger), JobFolder(f"{folder.root}/{name}")
+
+    ranked = _top_job(spark, *job("hot_items"), "item_id", ITEM_VIEWS, HOT_ITEMS_DELAY_MS, 5, run)
+    hourly = _visitors_job(spark, *job("active_users"), ACTIVE_USERS_DELAY_MS, run)
+    alerts = _alerts_job(spark, *job("alerts"), DEFAULT_THRESHOLD, sinks.ALERT_LABEL, trigger)
+    daily = _daily_job(spark, *job("daily"), DAILY_DELAY_MS, run)
+    return (text.leaderboards(ranked).select(F.lit("hot_items").alias("output"), F.col("report").alias("text"))
+            .unionByName(hourly.select(F.lit("active_users").alias("output"), text.active_users_line().alias("text")))
+            .unionByName(alerts.select(F.lit("alert").alias("output"), sinks.labelled(text.alert_line(), sinks.ALERT_LABEL).alias("text")))
+            .unionByName(daily.select(F.lit("daily").alias("output"), text.daily_line().alias("text"))))
 
 
 # ---------------------------------------------------------------- ingest
@@ -478,7 +353,7 @@ def stream_ingest_behavior_log(spark: SparkSession, data_dir: str, root: str | N
 
 # DuckDB statements of the final results, over views named after the tables.
 # A row's watermark is the greatest earlier event time (by arrival offset)
-# minus the delay; copies of an offset share it.
+# minus the delay; rows of one offset share it.
 _STAMPED = """
 WITH arrivals AS (
   SELECT {order} AS o, max(ts_sec * 1000) AS ts_ms FROM {table} WHERE ts_sec IS NOT NULL GROUP BY {order}),
@@ -552,3 +427,19 @@ SELECT 'alert' AS kind, user_id, ts_ms AS time_ms, event_count FROM ({STREAM_RIS
 UNION ALL
 SELECT 'daily' AS kind, user_id, day_end_ms AS time_ms, event_count FROM ({STREAM_DAILY_USER_ACTIVITY_SQL})
 """
+
+# Every text that the jobs publish, over a ``user_behavior`` view whose offsets are the order of arrival.
+STREAM_LOG_TEXTS_SQL = f"""
+SELECT 'hot_items' AS output,
+       repeat('=', 40) || chr(10) || 'Window End: ' || strftime(make_timestamp(window_end_ms * 1000), '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('No.' || rnk || ':  ItemID=' || item_id || '  Views=' || views || chr(10), '' ORDER BY rnk)
+       || repeat('=', 40) || chr(10) AS text
+FROM ({STREAM_HOT_ITEMS_SQL}) GROUP BY window_end_ms
+UNION ALL
+SELECT 'active_users', 'Window: ' || window_start_ms || ' ~ ' || window_end_ms || ' | Active Users: ' || active_users FROM ({STREAM_ACTIVE_USERS_SQL})
+UNION ALL
+SELECT 'alert', '{sinks.ALERT_LABEL}> [RISK DETECTED] Time:' || ts_ms || ' | User:' || user_id || ' | Action: Threshold Exceeded (' || event_count || ')'
+FROM ({STREAM_RISK_ALERTS_SQL})
+UNION ALL
+SELECT 'daily', user_id || ',' || event_count FROM ({STREAM_DAILY_USER_ACTIVITY_SQL})
+"""

@@ -20,15 +20,13 @@ def write_log(folder, name, times, first=0, user="u"):
 @pytest.mark.parametrize("job,output,feed", [
     (jobs.stream_daily_user_activity, "daily", "daily_report"), (jobs.stream_risk_alerts, "alerts", "alert_feed"),
     (jobs.stream_hot_items, "result", "feed")])
-@pytest.mark.parametrize("stopped_at", ["arrivals", "output", "feed"])
+@pytest.mark.parametrize("stopped_at", ["output", "feed"])
 @pytest.mark.parametrize("committed", [False, True])
 def test_stop_between_writes(spark, scratch, monkeypatch, job, output, feed, stopped_at, committed):
-    if stopped_at == "arrivals" and job is jobs.stream_risk_alerts:
-        pytest.skip("alerts have no arrivals stage")
     write_log(scratch, "user_behavior-1", [DAY * 20_000 + 60 * i for i in range(25)])
     clean = sorted(map(tuple, job(spark, scratch, root=os.path.join(scratch, "clean")).collect()))
     root, real = os.path.join(scratch, "stopped"), folders.move
-    target = {"arrivals": "arrivals", "output": output, "feed": feed}[stopped_at]
+    target = {"output": output, "feed": feed}[stopped_at]
     stops = []
 
     def stop_once(session, source, to):

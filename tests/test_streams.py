@@ -7,10 +7,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from helpers import assert_same_result, data_dir, duck
+from helpers import assert_same_result, data_dir, duck, write_table
 
 from clickscope.plans import ingest
-from clickscope.sources import sinks
+from clickscope.sources import event_log, sinks
 from clickscope.streaming import jobs
 
 CASES = {
@@ -56,23 +56,78 @@ def test_stream_in_one_batch(spark, name):
     assert_same_result(query(spark, path), duck(path), sql)
 
 
-@pytest.mark.parametrize("name", ["sliding_item_views", "active_users", "daily_user_activity",
-                                  "ingest_behavior_log", "hot_pages"])
-def test_stream_in_many_batches(spark, scratch, name):
-    query, sql, table = CASES[name]
-    path = data_dir("odd")
-    split_in_arrival_order(path, table, scratch, parts=4)
-    result = query(spark, scratch, max_files_per_trigger=1)
-    assert_same_result(result, duck(path), sql)
+def by_arrival(folder, table):
+    """Views over appended files, whose offsets are the order in which rows arrive when each file is read by itself."""
+    con, order = duck(data_dir("odd")), ARRIVAL_ORDER[table]
+    con.execute(f"""CREATE OR REPLACE VIEW {table} AS SELECT * EXCLUDE filename
+                    REPLACE (regexp_extract(filename, '-([0-9]+)[.]parquet$', 1)::BIGINT * 1000000000000000 + {order} AS {order})
+                    FROM read_parquet('{folder}/{table}-*.parquet', filename = true)""")
+    return con
 
 
-def test_alerts_in_many_batches(spark, scratch):
-    # Copies arrive next to their originals here: the numbering follows arrival
-    # offsets, and a copy delivered after its day's alert cannot move that alert.
-    query, sql, table = CASES["risk_alerts"]
-    path = data_dir("odd")
-    split_in_arrival_order(path, table, scratch, parts=4, copy_lag=0)
-    assert_same_result(query(spark, scratch, max_files_per_trigger=1), duck(path), sql)
+@pytest.mark.parametrize("name", ["sliding_item_views", "hot_items", "active_users", "risk_alerts", "risk_and_daily_report", "hot_pages"])
+def test_stream_in_many_batches(spark, scratch, name):
+    query, sql, table = CASES[name]
+    split_in_arrival_order(data_dir("odd"), table, scratch, parts=4)
+    assert_same_result(query(spark, scratch, max_files_per_trigger=1), by_arrival(scratch, table), sql)
+
+
+def test_ingest_in_many_batches(spark, scratch):
+    query, sql, table = CASES["ingest_behavior_log"]
+    split_in_arrival_order(data_dir("odd"), table, scratch, parts=4)
+    assert_same_result(query(spark, scratch, max_files_per_trigger=1), duck(data_dir("odd")), sql)
+
+
+HOUR, START = 3600, 1_772_409_600
+
+
+def behavior_file(folder, number, rows):
+    """A file of page views of item ``i``, from pairs of offset and time."""
+    offsets, times = zip(*rows, strict=True)
+    n = len(rows)
+    write_table(folder, f"user_behavior-{number}", {"log_offset": offsets, "user_id": ["u"] * n, "item_id": ["i"] * n, "category_id": ["c"] * n,
+                                                    "behavior": ["pv"] * n, "ts_sec": times})
+
+
+@pytest.mark.parametrize("files,views", [
+    # A copy that comes after all its windows closed counts no more.
+    ([[(1, START), (2, START + 9 * HOUR)], [(1, START)]], 24),
+    # A new row with an older offset is late too, and makes no window of later rows close.
+    ([[(5, START), (6, START + 9 * HOUR)], [(2, START), (7, START + 9 * HOUR)]], 36),
+    # A row that is late for some windows counts in the others.
+    ([[(1, START), (2, START + HOUR // 2 + 5)], [(3, START)]], 12 + 12 + 6),
+    # A late file with old offsets still moves the watermark for the rows after it.
+    ([[(5, START)], [(1, START + 9 * HOUR), (9, START)]], 24)])
+def test_late_files(spark, scratch, files, views):
+    for number, rows in enumerate(files):
+        behavior_file(scratch, number, rows)
+    found = jobs.stream_sliding_item_views(spark, scratch, max_files_per_trigger=1)
+    assert sum(row.views for row in found.collect()) == views
+    assert_same_result(found, by_arrival(scratch, "user_behavior"), jobs.STREAM_SLIDING_ITEM_VIEWS_SQL)
+
+
+@pytest.mark.parametrize("files_at_once", [None, 1])
+def test_growing_text_log_across_a_restart(spark, scratch, files_at_once):
+    table = pq.read_table(os.path.join(data_dir("odd"), "user_behavior.parquet")).to_pandas().sort_values("log_offset", kind="mergesort")
+    rows = table.drop(columns="log_offset").iloc[:9000].astype(object).where(lambda x: x.notna(), "")
+    lines = [",".join(map(str, row)) for row in rows.itertuples(index=False)]
+    lines[100:100] = ["", "not a line", "u,i,c,pv,1772409600.5", "u,i,c,pv,1772409600\r"]
+    log, root = os.path.join(scratch, "log"), os.path.join(scratch, "job")
+    os.makedirs(log)
+    for number in range(4):
+        if number == 2:
+            jobs.stream_text_log_reports(spark, log, root=root, max_files_per_trigger=files_at_once, end_of_input=False)
+        # Names run against the order of arrival, which the files' times give.
+        with open(os.path.join(log, f"{9 - number}.csv"), "w", encoding="utf-8", newline="") as file:
+            file.write("".join(line + "\n" for line in lines[number * 2300:(number + 1) * 2300]))
+        os.utime(file.name, (START + number, START + number))
+    found = jobs.stream_text_log_reports(spark, log, root=root, max_files_per_trigger=files_at_once)
+    write_table(scratch, "behavior_lines", {"line_id": range(len(lines)), "line": [line.removesuffix("\r") for line in lines]})
+    con = duck(data_dir("odd"))
+    con.execute(f"CREATE OR REPLACE VIEW behavior_lines AS SELECT * FROM '{scratch}/behavior_lines.parquet'")
+    con.execute(f"""CREATE OR REPLACE VIEW user_behavior AS SELECT line_id AS log_offset, user_id, item_id, behavior, ts_sec
+                    FROM ({event_log.CLASSIFIED_LINES_SQL}) WHERE outcome = 'accepted'""")
+    assert_same_result(found, con, jobs.STREAM_LOG_TEXTS_SQL)
 
 
 @pytest.mark.parametrize("name", ["risk_and_daily_report", "hot_items"])
@@ -123,7 +178,7 @@ def test_live_run_then_end_of_input(spark, scratch):
     split_in_arrival_order(path, table, source, parts=4, last=2, copy_lag=0)
     query(spark, source, root=root, trigger="1 second")
     live = list(spark.streams.active)
-    assert len(live) == 2
+    assert len(live) == 1
     try:
         for _ in range(2):
             for stream in live:
