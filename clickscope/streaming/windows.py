@@ -32,6 +32,9 @@ from clickscope.operators.watermark import closed_window_counts, open_pane_count
 from clickscope.sources import folders
 from clickscope.streaming.logs import LiveLog
 
+# Pane counts are stored in folders of this many window lengths: few to write for a backlog, few to read for one window.
+PERIOD_WINDOWS = 12
+
 Emit = Callable[[DataFrame, int | str], None]
 
 
@@ -75,14 +78,19 @@ class WindowedCounts:
 
     def _panes(self, after_ms: int | None, upto_ms: int | None) -> DataFrame:
         """Stored counts of the periods that windows ending in ``(after_ms, upto_ms]`` can take from."""
-        table, periods = f"{self.root}/panes", []
+        table, periods, length = f"{self.root}/panes", [], PERIOD_WINDOWS * self.size_ms
         for name in folders.names_in(self.spark, table):
             if name.startswith("period="):
                 period = int(name.partition("=")[2])
-                if (after_ms is None or period + self.size_ms > after_ms - self.size_ms) and (upto_ms is None or period <= upto_ms):
+                if (after_ms is None or period + length > after_ms - self.size_ms) and (upto_ms is None or period <= upto_ms):
                     periods.append(f"{table}/{name}")
         schema = T.StructType([T.StructField(self.key, T.StringType()), *(T.StructField(c, T.LongType()) for c in ("pane_end_ms", "open_from_ms", "n"))])
-        return self.spark.read.schema(schema).option("basePath", table).parquet(*periods) if periods else self.spark.createDataFrame([], schema)
+        if not periods:
+            return self.spark.createDataFrame([], schema)
+        panes = self.spark.read.schema(schema).option("basePath", table).parquet(*periods)
+        if after_ms is not None:  # the scan skips what no open window takes from
+            panes = panes.where(F.col("pane_end_ms") > after_ms - self.size_ms)
+        return panes if upto_ms is None else panes.where(F.col("open_from_ms") <= upto_ms)
 
     def _close(self, batch: int | str, after_ms: int | None, upto_ms: int | None) -> None:
         panes = self._panes(after_ms, upto_ms)
@@ -100,7 +108,7 @@ class WindowedCounts:
             if latest is not None:
                 stamped = log.with_watermark(rows, seen, self.delay_ms).where(self.keep)
                 counts = open_pane_counts(stamped, self.key, self.size_ms, self.slide_ms)
-                placed = counts.withColumns({"period": t.floor_to("open_from_ms", self.size_ms), "batch": F.lit(number)})
+                placed = counts.withColumns({"period": t.floor_to("open_from_ms", PERIOD_WINDOWS * self.size_ms), "batch": F.lit(number)})
                 (placed.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("period", "batch").parquet(f"{self.root}/panes"))
         finally:
