@@ -1,92 +1,19 @@
-"""Approximate heavy hitters per sliding window from bounded-size summaries.
+"""Approximate heavy hitters per sliding window from bounded-size sketches.
 
-Each input partition keeps, per window, a Misra-Gries summary of at most
-``capacity`` counters (Misra and Gries, 1982). A summary is updated batch by
-batch: the exact counts of an Arrow batch are added to it, and when a window
-holds more than ``capacity`` keys, the ``capacity + 1``-th largest count is
-subtracted from the ``capacity`` largest and the rest are dropped. Summaries are
-mergeable (Agarwal et al., "Mergeable Summaries", 2012): summing them across
-partitions keeps every estimate ``est`` of a key's true count ``c`` within
-``c - V / (capacity + 1) <= est <= c`` for a window with ``V`` rows.
-
-Memory per partition is bounded by ``capacity`` times the number of windows the
-partition touches, whatever the number of rows or distinct keys; the shuffle
-carries summaries, not rows. The per-batch work is vectorised pandas.
+Rows are summarised once per slide by Spark's own frequent-items sketches, which merge:
+a window's sketch is the union of those of its slides. Every estimate is within about
+``3.5 / capacity`` of the window's rows of the true count. Memory per slide is bounded by
+``capacity``, whatever the number of rows or distinct keys; the shuffle carries sketches, not rows.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.operators.ranking import top_n
-
-# The summary functions run in Python workers; ship them by value so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DEFAULT_CAPACITY = 255
-# Pending batch counts are folded into the summary once they exceed this many rows.
-FOLD_ROWS = 1 << 20
-
-
-def _fold(counts: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """Reduce per-window counts to at most ``capacity`` Misra-Gries counters per window."""
-    summed = counts.groupby(["window_end_ms", "key"], sort=False, as_index=False)["cnt"].sum()
-    summed = summed.sort_values(["window_end_ms", "cnt", "key"], ascending=[True, False, True],
-                                kind="mergesort")
-    position = summed.groupby("window_end_ms", sort=False).cumcount().to_numpy()
-    cut = summed.loc[position == capacity, ["window_end_ms", "cnt"]].rename(columns={"cnt": "cut"})
-    kept = summed.loc[position < capacity].merge(cut, on="window_end_ms", how="left")
-    kept["cnt"] = kept["cnt"] - kept["cut"].fillna(0).astype("int64")
-    return kept[["window_end_ms", "key", "cnt"]]
-
-
-def _window_counts(batch: pd.DataFrame, size_ms: int, slide_ms: int) -> pd.DataFrame:
-    """Exact counts of one batch per (window end, key), via pane counts."""
-    ts = batch["ts_ms"].to_numpy(dtype=np.int64)
-    pane_end = ts - np.mod(ts, slide_ms) + slide_ms
-    panes = (pd.DataFrame({"key": batch["key"].to_numpy(), "pane_end": pane_end})
-             .groupby(["key", "pane_end"], sort=False).size().reset_index(name="cnt"))
-    n_windows = size_ms // slide_ms
-    offsets = np.arange(n_windows, dtype=np.int64) * slide_ms
-    return pd.DataFrame({
-        "window_end_ms": (panes["pane_end"].to_numpy()[:, None] + offsets[None, :]).ravel(),
-        "key": np.repeat(panes["key"].to_numpy(), n_windows),
-        "cnt": np.repeat(panes["cnt"].to_numpy(dtype=np.int64), n_windows),
-    })
-
-
-def partition_summaries(rows: DataFrame, key_col: str, size_ms: int, slide_ms: int,
-                        capacity: int = DEFAULT_CAPACITY, ts_ms_col: str = "ts_ms") -> DataFrame:
-    """One Misra-Gries summary per input partition and window: ``window_end_ms, key, cnt``."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({"window_end_ms": pd.Series(dtype="int64"), "key": pd.Series(dtype="object"),
-                                "cnt": pd.Series(dtype="int64")})
-        pending, pending_rows = [], 0
-        for batch in batches:
-            if batch.empty:
-                continue
-            counts = _window_counts(batch, size_ms, slide_ms)
-            pending.append(counts)
-            pending_rows += len(counts)
-            if pending_rows >= FOLD_ROWS:
-                summary = _fold(pd.concat([summary, *pending], ignore_index=True), capacity)
-                pending, pending_rows = [], 0
-        if pending:
-            summary = _fold(pd.concat([summary, *pending], ignore_index=True), capacity)
-        if not summary.empty:
-            yield summary
+from clickscope.functions import time as t
 
-    source = rows.select(F.col(key_col).cast("string").alias("key"), F.col(ts_ms_col).alias("ts_ms"))
-    return source.mapInPandas(summarize, "window_end_ms long, key string, cnt long")
+DEFAULT_CAPACITY = 1000
 
 
 def approx_window_top_n(rows: DataFrame, key_col: str = "item_id", size_ms: int = 3_600_000,
@@ -94,13 +21,18 @@ def approx_window_top_n(rows: DataFrame, key_col: str = "item_id", size_ms: int
                         ts_ms_col: str = "ts_ms") -> DataFrame:
     """Approximate top ``n`` keys per sliding window: ``window_end_ms, rnk, <key_col>, views``.
 
-    ``views`` is the merged Misra-Gries estimate (never above the true count,
-    at most ``V / (capacity + 1)`` below it). Every window holding a row is
-    present, since each summary keeps up to ``capacity`` keys per window.
+    At least ``n`` keys are tracked, whatever ``capacity`` says. A window so even that its
+    sketch is sure of no key lists one of its keys with a single view.
     """
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
-    merged = (partition_summaries(rows, key_col, size_ms, slide_ms, capacity, ts_ms_col)
-              .groupBy("window_end_ms", "key").agg(F.sum("cnt").cast("long").alias("views")))
-    ranked = top_n(merged, "window_end_ms", "views", "key", n)
-    return ranked.select("window_end_ms", "rnk", F.col("key").alias(key_col), "views")
+    tracked = max(capacity, n)
+    slides = (rows.select(F.col(key_col).cast("string").alias("key"), t.next_boundary(ts_ms_col, slide_ms).alias("slide_end_ms"))
+              .groupBy("slide_end_ms").agg(F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"), F.max("key").alias("any_key")))
+    ends = F.sequence(F.col("slide_end_ms"), F.try_add("slide_end_ms", F.lit(size_ms - slide_ms)), F.lit(slide_ms))
+    windows = (slides.select(F.explode(ends).alias("window_end_ms"), "sketch", "any_key").groupBy("window_end_ms")
+               .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {n})").alias("top"), F.max("any_key").alias("any_key")))
+    unsure = F.array(F.struct(F.col("any_key").alias("item"), F.lit(1).cast("long").alias("count")))
+    ranked = windows.select("window_end_ms", F.posexplode(F.when(F.size("top") > 0, F.col("top")).otherwise(unsure)).alias("position", "found"))
+    return ranked.select("window_end_ms", (F.col("position") + 1).cast("long").alias("rnk"), F.col("found.item").alias(key_col),
+                         F.col("found.count").alias("views"))

@@ -12,10 +12,9 @@ from clickscope.sources import tables
 
 def approx_hot_items(spark: SparkSession, data_dir: str, n: int = 5,
                      capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """Each sliding hour's top ``n`` items by page views, from bounded per-window summaries.
+    """Each sliding hour's top ``n`` items by page views, from bounded sketches.
 
-    With the default 255 counters a reported count is at most 0.4% of the
-    window's views below the true count.
+    With the default capacity a reported count is within 0.4% of the window's views of the true count.
     """
     views = ev.keyed_events(tables.read_user_behavior(spark, data_dir), "item_id", behavior=ev.PAGE_VIEW)
     return approx_window_top_n(views, "item_id", DEFAULT_SIZE_MS, DEFAULT_SLIDE_MS, n, capacity)

@@ -4,8 +4,8 @@ import pytest
 
 from helpers import assert_same_result, data_dir, duck
 
-from clickscope.plans import (corrections, heavy_hitters, hot_items, ingest, log_views, merchandising, related_items, risk,
-                              traffic, users, visitors)
+from clickscope.plans import (accounts, corrections, heavy_hitters, hot_items, ingest, log_views, merchandising, purchases, related_items,
+                              risk, traffic, users, visitors)
 
 CASES = [
     (ingest.ingest_behavior_log, ingest.INGESTED_EVENTS_SQL),
@@ -46,6 +46,9 @@ CASES = [
     (users.scraper_candidates, users.SCRAPER_CANDIDATES_SQL),
     (users.visitor_retention, users.VISITOR_RETENTION_SQL),
     (related_items.also_viewed_items, related_items.ALSO_VIEWED_ITEMS_SQL),
+    (related_items.recommended_items, related_items.RECOMMENDED_ITEMS_SQL),
+    (accounts.linked_accounts, accounts.LINKED_ACCOUNTS_SQL),
+    (purchases.purchase_paths, purchases.PURCHASE_PATHS_SQL),
     (corrections.report_corrections, corrections.REPORT_CORRECTIONS_SQL),
 ]
 
