@@ -2,22 +2,23 @@
 
 Sliding counts share work between overlapping windows ("No Pane, No Gain", Li et
 al., 2005): rows are first counted per key and *pane* (the slide-long interval
-they fall in), which the partial aggregation does map-side, and only the pane
-counts are fanned out to the ``size / slide`` windows that contain them. Fanning
-out raw rows would make every row 12 rows before the first aggregation; fanning
-out panes makes each distinct (key, pane) 12 rows instead.
-
-Keys are always grouped together with a time bucket, so a hot key (a scraper
-account, a promoted item) spreads over as many groups as it has panes rather
-than landing in one task.
+they fall in). A pane count then adds to all ``size / slide`` windows that contain
+it: the sum rises at the first of them and falls after the last. Running sums of
+these changes give each key's windows in order of time, so no count is copied per
+window, and only finished sums leave the task.
+
+Rows are always grouped by key and pane, so a hot key (a scraper account, a
+promoted item) spreads over as many groups as it has panes rather than landing in
+one task. What a key sends on is bounded by its panes, not by its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions import time as t
+from clickscope.operators.parts import parts_for
 
 DEFAULT_SIZE_MS = t.HOUR_MS
 DEFAULT_SLIDE_MS = 5 * t.MINUTE_MS
@@ -27,32 +28,50 @@ def _keys(keys: str | list[str] | tuple[str, ...]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def window_sums(spans: DataFrame, keys: str | list[str], slide_ms: int, count_col: str = "views") -> DataFrame:
+    """Sums of ``n`` per key and window end: ``*keys, window_end_ms, <count_col>``.
+
+    ``spans`` holds ``*keys, first_ms, last_ms, n``: a count that adds to the windows ending from
+    ``first_ms`` to ``last_ms``, both multiples of ``slide_ms``.
+    """
+    keys = _keys(keys)
+    changes = spans.select(*keys, F.inline(F.array(
+        F.struct(F.expr(f"first_ms div {slide_ms}").alias("_at"), F.col("n").alias("_change")),
+        F.struct(F.expr(f"last_ms div {slide_ms} + 1").alias("_at"), (-F.col("n")).alias("_change")))))
+    in_time = Window.partitionBy(*keys).orderBy("_at")
+    steps = changes.select(*keys, "_at", F.sum("_change").over(in_time).alias(count_col), F.lead("_at").over(in_time).alias("_next"))
+    ends = F.sequence(F.col("_at") * slide_ms, (F.col("_next") - 1) * slide_ms, F.lit(slide_ms))
+    return (steps.where((F.col(count_col) > 0) & (F.col("_at") < F.col("_next")))
+            .select(*keys, F.explode(ends).alias("window_end_ms"), count_col))
+
+
 def sliding_counts(events: DataFrame, keys: str | list[str] = "item_id",
                    ts_ms_col: str = "ts_ms", size_ms: int = DEFAULT_SIZE_MS,
                    slide_ms: int = DEFAULT_SLIDE_MS, count_col: str = "views",
-                   pre_aggregate_panes: bool = True) -> DataFrame:
+                   pre_aggregate_panes: bool = True, many_keys: bool = False) -> DataFrame:
     """Rows per key in every window of ``size_ms`` ending at a multiple of ``slide_ms``.
 
     Output: ``*keys, window_start_ms, window_end_ms, <count_col>``; one row per
     key and window holding at least one row. Each row counts in
     ``size_ms / slide_ms`` windows; with ``size_ms == slide_ms`` the windows
-    tumble and one aggregation suffices.
+    tumble and one aggregation suffices. Set ``many_keys`` where a key seldom repeats
+    within a slide, as items do: rows are then dealt to tasks before they are counted,
+    as counts per input split would fill memory and save little.
     """
     keys = _keys(keys)
     if size_ms <= 0 or slide_ms <= 0 or size_ms % slide_ms:
         raise ValueError("window size must be a positive multiple of the slide")
     n_windows = size_ms // slide_ms
-    if n_windows == 1:
-        counts = (events.groupBy(*keys, t.next_boundary(ts_ms_col, slide_ms).alias("window_end_ms"))
-                  .agg(F.count(F.lit(1)).alias(count_col)))
-    elif pre_aggregate_panes:
-        panes = (events.groupBy(*keys, t.next_boundary(ts_ms_col, slide_ms).alias("pane_end_ms"))
-                 .agg(F.count(F.lit(1)).alias("_n")))
-        # sequence(start, stop, step) stays in generated code; a lambda would not.
-        first = F.col("pane_end_ms")
-        fanned = panes.select(*keys, "_n", F.explode(F.sequence(
-            first, F.try_add(first, F.lit((n_windows - 1) * slide_ms)), F.lit(slide_ms))).alias("window_end_ms"))
-        counts = fanned.groupBy(*keys, "window_end_ms").agg(F.sum("_n").alias(count_col))
+    if n_windows == 1 or pre_aggregate_panes:
+        parts = parts_for(events)
+        rows = events.select(*keys, t.next_boundary(ts_ms_col, slide_ms).alias("window_end_ms"))
+        if many_keys:
+            rows = rows.repartition(parts, *keys, "window_end_ms")
+        counts = rows.groupBy(*keys, "window_end_ms").agg(F.count(F.lit(1)).alias(count_col))
+        if n_windows > 1:
+            spans = counts.select(*keys, F.col("window_end_ms").alias("first_ms"), F.col(count_col).alias("n"),
+                                  F.try_add("window_end_ms", F.lit(size_ms - slide_ms)).alias("last_ms"))
+            counts = window_sums(spans.where("last_ms is not null").repartition(parts, *keys), keys, slide_ms, count_col)
     else:
         fanned = events.select(
             *keys, F.explode(t.sliding_window_ends(ts_ms_col, size_ms, slide_ms)).alias("window_end_ms"))

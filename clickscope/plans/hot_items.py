@@ -22,11 +22,20 @@ RANKED_COLUMNS = ["window_end_ms", "rnk", "item_id", "views"]
 
 def rank_windows(views: DataFrame, key: str = "item_id", size_ms: int = DEFAULT_SIZE_MS,
                  slide_ms: int = DEFAULT_SLIDE_MS, n: int = 5,
-                 partition_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Top ``n`` keys by views per window end (and per ``partition_cols``)."""
-    counts = sliding_counts(views, [*partition_cols, key], size_ms=size_ms, slide_ms=slide_ms)
-    ranked = top_n(counts, [*partition_cols, "window_end_ms"], "views", key, n)
-    return ranked.select(*partition_cols, "window_end_ms", "rnk", key, "views")
+                 partition_cols: tuple[str, ...] = (), many_keys: bool = True) -> DataFrame:
+    """Top ``n`` keys by views per window end (and per ``partition_cols``).
+
+    When ``n`` keys have at least ``least`` views within one slide, no key with fewer in the
+    whole window is among its top ``n``. Most keys fall short of that and are never sorted.
+    """
+    keys, window = [*partition_cols, key], [*partition_cols, "window_end_ms"]
+    slides = top_n(sliding_counts(views, keys, size_ms=slide_ms, slide_ms=slide_ms, many_keys=many_keys), window, "views", key, n)
+    ends = F.sequence(F.col("window_end_ms"), F.try_add("window_end_ms", F.lit(size_ms - slide_ms)), F.lit(slide_ms))
+    least = (slides.where(F.col("rnk") == n).select(*partition_cols, F.explode(ends).alias("window_end_ms"), "views")
+             .groupBy(*window).agg(F.max("views").alias("least")))
+    counts = sliding_counts(views, keys, size_ms=size_ms, slide_ms=slide_ms, many_keys=many_keys)
+    able = counts.join(F.broadcast(least), window, "left").where("least is null or views >= least")
+    return top_n(able, window, "views", key, n).select(*partition_cols, "window_end_ms", "rnk", key, "views")
 
 
 def hot_items(spark: SparkSession, data_dir: str, size_ms: int = DEFAULT_SIZE_MS,
@@ -53,7 +62,7 @@ def sliding_item_views(spark: SparkSession, data_dir: str, key: str = "item_id",
                        behavior: str = ev.PAGE_VIEW) -> DataFrame:
     """Views per key in sliding windows over the typed log: ``key, window_start_ms, window_end_ms, views``."""
     views = ev.keyed_events(tables.read_user_behavior(spark, data_dir), key, behavior=behavior)
-    return sliding_counts(views, key, size_ms=size_ms, slide_ms=slide_ms)
+    return sliding_counts(views, key, size_ms=size_ms, slide_ms=slide_ms, many_keys=True)
 
 
 def top_n_per_window(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -71,7 +80,7 @@ def hot_items_report(spark: SparkSession, data_dir: str, n: int = 5,
 def hot_categories(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Top ``n`` categories by page views per sliding hour, categories as written on each row."""
     views = ev.keyed_events(tables.read_user_behavior(spark, data_dir), "category_id", behavior=ev.PAGE_VIEW)
-    return rank_windows(views, "category_id", n=n)
+    return rank_windows(views, "category_id", n=n, many_keys=False)
 
 
 def hot_items_by_behavior(spark: SparkSession, data_dir: str, n: int = 5,
@@ -85,7 +94,7 @@ def hot_items_by_behavior(spark: SparkSession, data_dir: str, n: int = 5,
 def hourly_top_items(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Top ``n`` items by page views per UTC hour (non-overlapping windows)."""
     views = ev.keyed_events(tables.read_user_behavior(spark, data_dir), "item_id", behavior=ev.PAGE_VIEW)
-    counts = sliding_counts(views, "item_id", size_ms=DEFAULT_SIZE_MS, slide_ms=DEFAULT_SIZE_MS)
+    counts = sliding_counts(views, "item_id", size_ms=DEFAULT_SIZE_MS, slide_ms=DEFAULT_SIZE_MS, many_keys=True)
     ranked = top_n(counts, "window_start_ms", "views", "item_id", n)
     return ranked.select("window_start_ms", "rnk", "item_id", "views")
 
