@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from clickscope.plans import hot_items
+from clickscope.plans import hot_items, users
 
 ROWS = 60
 
@@ -32,7 +32,7 @@ def most_parts(df, capsys) -> int:
 
 
 @pytest.mark.parametrize("query", [
-    hot_items.hot_items_by_behavior], ids=lambda q: q.__name__)
+    hot_items.hot_items_by_behavior, users.user_sessions], ids=lambda q: q.__name__)
 def test_a_longer_log_is_dealt_into_more_parts(spark, scratch, capsys, query):
     short, long = (most_parts(query(spark, write_log(f"{scratch}/{files}", files)), capsys) for files in (1, 24))
     assert long > short > 0
