@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions import time as t
+from clickscope.operators.parts import parts_for
+from clickscope.operators.windows import window_sums
 
 DEFAULT_ROWS_PER_BLOCK = 1 << 17
 # Per-block maxima are broadcast only below this many blocks (16 bytes each).
@@ -68,7 +70,7 @@ def prior_max_in_blocks(events: DataFrame, block_cols: list[str], order_col: str
     ``n_blocks``, where known, allows a broadcast of the per-block maxima.
     """
     inside = Window.partitionBy(*block_cols).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
-    local = events.withColumn("_local_prior", F.max(ts_ms_col).over(inside))
+    local = events.repartition(parts_for(events), *block_cols).withColumn("_local_prior", F.max(ts_ms_col).over(inside))
 
     # One row per block; the unpartitioned running max over it is bounded by the number of blocks.
     block_max = events.groupBy(*block_cols).agg(F.max(ts_ms_col).alias("_bmax"))
@@ -142,6 +144,9 @@ def closed_window_counts(panes: DataFrame, key: str, size_ms: int, slide_ms: int
         first = F.greatest(first, F.lit((after_ms // slide_ms + 1) * slide_ms))
     if upto_ms is not None:
         last = F.least(last, F.lit(upto_ms // slide_ms * slide_ms))
-    ends = panes.select(key, "n", first.alias("_first"), last.alias("_last")).where("_first <= _last")
-    return (ends.select(key, "n", F.explode(F.sequence("_first", "_last", F.lit(slide_ms))).alias("window_end_ms"))
-            .groupBy(key, "window_end_ms").agg(F.sum("n").alias("n")))
+    spans = panes.select(key, "n", first.alias("first_ms"), last.alias("last_ms")).where("first_ms <= last_ms")
+    parts = parts_for(panes)
+    if size_ms == slide_ms:
+        return (spans.select(key, F.col("first_ms").alias("window_end_ms"), "n").repartition(parts, key, "window_end_ms")
+                .groupBy(key, "window_end_ms").agg(F.sum("n").alias("n")))
+    return window_sums(spans.repartition(parts, key), key, slide_ms, "n")

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from clickscope.operators import watermark
 from clickscope.plans import hot_items, users
 
 ROWS = 60
@@ -39,6 +40,21 @@ def test_a_longer_log_is_dealt_into_more_parts(spark, scratch, capsys, query):
     assert long > short > 0
 
 
+@pytest.mark.parametrize("size_ms", [300_000, 3_600_000])
+def test_closed_windows_are_summed_in_parts(spark, capsys, size_ms):
+    panes = spark.range(0, 100, 1, 10).selectExpr("cast(id % 3 as string) as k", "id * 300000 as pane_end_ms", "id * 300000 as open_from_ms", "1L as n")
+    sums = watermark.closed_window_counts(panes, "k", size_ms, 300_000, None, None)
+    assert most_parts(sums, capsys) > 10
+    assert sums.agg({"n": "sum"}).first()[0] == 100 * (size_ms // 300_000)
+
+
+def test_rows_get_their_watermark_in_parts(spark, capsys):
+    log = spark.range(0, 100, 1, 10).selectExpr("id as log_offset", "id * 1000 as ts_ms")
+    stamped = watermark.with_prior_max(log, rows_per_block=5)
+    assert most_parts(stamped, capsys) > 10
+    assert stamped.where("prior_max_ms = ts_ms - 1000").count() == 99
+
+
 def test_only_items_that_can_rank_are_sorted(spark, scratch):
     """Five items with two views in one slide rule out an item with one view in each of the hour's windows."""
     views = spark.createDataFrame([(f"i{i}", t) for i in range(5) for t in (0, 1)] + [("j", 2), ("k", 3_000_000), ("k", 3_000_001), ("k", 3_000_002)],
