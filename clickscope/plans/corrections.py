@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions import time as t
 from clickscope.operators import events as ev
+from clickscope.operators.parts import parts_for
 from clickscope.operators.watermark import with_prior_max
 from clickscope.plans.common import materialize
 from clickscope.plans.risk import DAILY_USER_ACTIVITY_SQL
@@ -29,14 +30,17 @@ def report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     ``daily`` (a user's events of the day ending then). Both come from one table with a row
     per user and hour, which tells how much of it arrived in time.
     """
-    arrivals = with_prior_max(ev.keyed_events(tables.read_user_behavior(spark, data_dir)))
+    rows = ev.keyed_events(tables.read_user_behavior(spark, data_dir))
+    parts, arrivals = parts_for(rows), with_prior_max(rows)
 
     def in_time(end: str, delay_ms: int):
         return F.coalesce(F.col(end) > F.col("prior_max_ms") - delay_ms, F.lit(True))
 
-    hour_end, viewed = t.next_boundary("ts_ms", t.HOUR_MS), F.col("behavior") == ev.PAGE_VIEW
+    viewed = F.col("behavior") == ev.PAGE_VIEW
     hours = (arrivals.where("user_id is not null")
-             .withColumns({"hour_end_ms": hour_end, "day_end_ms": t.day_end("ts_ms")})
+             .select("user_id", "behavior", "prior_max_ms", t.next_boundary("ts_ms", t.HOUR_MS).alias("hour_end_ms"),
+                     t.day_end("ts_ms").alias("day_end_ms"))
+             .repartition(parts, "user_id", "hour_end_ms")
              .groupBy("user_id", "hour_end_ms", "day_end_ms")
              .agg(F.count(F.lit(1)).alias("events"),
                   F.count_if(in_time("day_end_ms", DAILY_DELAY_MS)).alias("events_in_time"),
@@ -47,7 +51,7 @@ def report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = (hours.groupBy(F.col("hour_end_ms").alias("time_ms"))
               .agg(F.count_if(F.col("views_in_time") > 0).alias("published"), F.count_if(F.col("views") > 0).alias("final"))
               .withColumns({"report": F.lit("hourly"), "user_id": F.lit(None).cast("string")}))
-    daily = (hours.groupBy("user_id", F.col("day_end_ms").alias("time_ms"))
+    daily = (hours.withColumnRenamed("day_end_ms", "time_ms").repartition(parts, "user_id", "time_ms").groupBy("user_id", "time_ms")
              .agg(F.sum("events_in_time").alias("published"), F.sum("events").alias("final"))
              .withColumn("report", F.lit("daily")))
     return (hourly.unionByName(daily).where("published != final")
