@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickscope.operators import watermark
-from clickscope.plans import corrections, hot_items, users
+from clickscope.plans import corrections, hot_items, risk, users
 
 ROWS = 60
 
@@ -34,12 +34,18 @@ def most_parts(df, capsys) -> int:
 
 @pytest.mark.parametrize("query", [
     hot_items.hot_items_by_behavior, hot_items.sliding_item_views, hot_items.top_n_per_window,
-    hot_items.hot_items_report, users.user_sessions, corrections.report_corrections], ids=lambda q: q.__name__)
+    hot_items.hot_items_report, users.user_sessions, corrections.report_corrections, risk.threshold_alerts], ids=lambda q: q.__name__)
 def test_a_longer_log_is_dealt_into_more_parts(spark, scratch, capsys, query):
     short, long = (most_parts(query(spark, write_log(f"{scratch}/{files}", files)), capsys) for files in (1, 24))
     assert long > short > 0
 
 
+def test_the_alert_feed_is_written_in_parts(spark, scratch):
+    alerts = risk.alert_feed(spark, write_log(f"{scratch}/log", 24), feed_dir=f"{scratch}/feed")
+    assert alerts.count() == 24
+    assert len(alerts.inputFiles()) > 4
+
+
 @pytest.mark.parametrize("size_ms", [300_000, 3_600_000])
 def test_closed_windows_are_summed_in_parts(spark, capsys, size_ms):
     panes = spark.range(0, 100, 1, 10).selectExpr("cast(id % 3 as string) as k", "id * 300000 as pane_end_ms", "id * 300000 as open_from_ms", "1L as n")
