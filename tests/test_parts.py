@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickscope.operators import watermark
-from clickscope.plans import corrections, hot_items, risk, users
+from clickscope.plans import corrections, hot_items, related_items, risk, users
 
 ROWS = 60
 
@@ -35,7 +35,8 @@ def most_parts(df, capsys) -> int:
 @pytest.mark.parametrize("query", [
     hot_items.hot_items_by_behavior, hot_items.sliding_item_views, hot_items.top_n_per_window,
     hot_items.hot_items_report, users.user_sessions, corrections.report_corrections, risk.threshold_alerts,
-    risk.alert_report, risk.daily_alert_counts, risk.flagged_user_days, risk.hourly_risk_alerts], ids=lambda q: q.__name__)
+    risk.alert_report, risk.daily_alert_counts, risk.flagged_user_days, risk.hourly_risk_alerts,
+    related_items.also_viewed_items], ids=lambda q: q.__name__)
 def test_a_longer_log_is_dealt_into_more_parts(spark, scratch, capsys, query):
     short, long = (most_parts(query(spark, write_log(f"{scratch}/{files}", files)), capsys) for files in (1, 24))
     assert long > short > 0
