@@ -36,7 +36,7 @@ def most_parts(df, capsys) -> int:
     hot_items.hot_items_by_behavior, hot_items.sliding_item_views, hot_items.top_n_per_window,
     hot_items.hot_items_report, users.user_sessions, corrections.report_corrections, risk.threshold_alerts,
     risk.alert_report, risk.daily_alert_counts, risk.flagged_user_days, risk.hourly_risk_alerts,
-    related_items.also_viewed_items], ids=lambda q: q.__name__)
+    related_items.also_viewed_items, related_items.recommended_items], ids=lambda q: q.__name__)
 def test_a_longer_log_is_dealt_into_more_parts(spark, scratch, capsys, query):
     short, long = (most_parts(query(spark, write_log(f"{scratch}/{files}", files)), capsys) for files in (1, 24))
     assert long > short > 0
