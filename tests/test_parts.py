@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from clickscope.operators import watermark
+from clickscope.operators import parts, watermark
 from clickscope.plans import corrections, hot_items, related_items, risk, users
 
 ROWS = 60
@@ -42,6 +42,22 @@ def test_a_longer_log_is_dealt_into_more_parts(spark, scratch, capsys, query):
     assert long > short > 0
 
 
+@pytest.mark.parametrize("query", [
+    hot_items.sliding_item_views], ids=lambda q: q.__name__)
+def test_a_larger_file_is_dealt_into_more_parts(spark, scratch, capsys, monkeypatch, query):
+    """Both logs are one input split; what differs is its size."""
+    log = write_log(f"{scratch}/log", 1)
+    whole = most_parts(query(spark, log), capsys)
+    monkeypatch.setattr(parts, "BYTES_PER_PART", 100)
+    assert most_parts(query(spark, log), capsys) > 3 * whole
+
+
+def test_parts_follow_a_known_count(spark):
+    rows = spark.range(0, 10, 1, 2)
+    assert parts.parts_for(rows, 10) == 8
+    assert parts.parts_for(rows, 100 * parts.ROWS_PER_PART) == 100
+
+
 def test_the_alert_feed_is_written_in_parts(spark, scratch):
     alerts = risk.alert_feed(spark, write_log(f"{scratch}/log", 24), feed_dir=f"{scratch}/feed")
     assert alerts.count() == 24
