@@ -43,7 +43,8 @@ def test_a_longer_log_is_dealt_into_more_parts(spark, scratch, capsys, query):
 
 
 @pytest.mark.parametrize("query", [
-    hot_items.sliding_item_views, hot_items.top_n_per_window, risk.threshold_alerts], ids=lambda q: q.__name__)
+    hot_items.sliding_item_views, hot_items.top_n_per_window, risk.threshold_alerts,
+    risk.alert_report], ids=lambda q: q.__name__)
 def test_a_larger_file_is_dealt_into_more_parts(spark, scratch, capsys, monkeypatch, query):
     """Both logs are one input split; what differs is its size."""
     log = write_log(f"{scratch}/log", 1)
