@@ -60,17 +60,17 @@ def with_prior_max(events: DataFrame, order_col: str = "log_offset", ts_ms_col:
     n_blocks = (hi - lo) // width + 1
 
     blocked = timed.withColumn("_block", F.expr(f"(`{order_col}` - {lo}) div {width}"))
-    return prior_max_in_blocks(blocked, ["_block"], order_col, ts_ms_col, seed_max_ms, n_blocks).drop("_block")
+    return prior_max_in_blocks(blocked, ["_block"], order_col, ts_ms_col, seed_max_ms, n_blocks, n).drop("_block")
 
 
 def prior_max_in_blocks(events: DataFrame, block_cols: list[str], order_col: str, ts_ms_col: str = "ts_ms",
-                        seed_max_ms: int | None = None, n_blocks: int | None = None) -> DataFrame:
+                        seed_max_ms: int | None = None, n_blocks: int | None = None, count: int | None = None) -> DataFrame:
     """Add ``prior_max_ms`` to timed rows that lie in blocks, ordered by ``block_cols`` and within by ``order_col``.
 
-    ``n_blocks``, where known, allows a broadcast of the per-block maxima.
+    ``n_blocks``, where known, allows a broadcast of the per-block maxima; ``count`` is the number of rows, where known.
     """
     inside = Window.partitionBy(*block_cols).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
-    local = events.repartition(parts_for(events), *block_cols).withColumn("_local_prior", F.max(ts_ms_col).over(inside))
+    local = events.repartition(parts_for(events, count), *block_cols).withColumn("_local_prior", F.max(ts_ms_col).over(inside))
 
     # One row per block; the unpartitioned running max over it is bounded by the number of blocks.
     block_max = events.groupBy(*block_cols).agg(F.max(ts_ms_col).alias("_bmax"))
@@ -122,18 +122,22 @@ def first_open_window(ts_ms_col: str, wm_col: str, size_ms: int, slide_ms: int):
 
 
 def open_pane_counts(events: DataFrame, key: str, size_ms: int, slide_ms: int, ts_ms_col: str = "ts_ms",
-                     wm_col: str = "wm_ms") -> DataFrame:
-    """Rows per key, pane and first window still open to them: ``key, pane_end_ms, open_from_ms, n``.
+                     wm_col: str = "wm_ms", period_ms: int = t.DAY_MS, parts: int = 1, slices: int = 1) -> DataFrame:
+    """Rows per key, pane and first window still open to them: ``period, key, pane_end_ms, open_from_ms, n``.
 
     A pane is the slide-long interval that a row falls in. A row that is late for some of
     its windows still counts in the later ones, from the one ending at ``open_from_ms``;
     rows late for all are left out. On-time rows make one count per key and pane.
+    Rows are dealt once, by the ``period`` that ``open_from_ms`` lies in and ``slices`` of its
+    keys and panes, so counts can be stored by period without another shuffle.
     """
     pane_end = t.next_boundary(ts_ms_col, slide_ms)
-    return (events.select(key, pane_end.alias("pane_end_ms"), first_open_window(ts_ms_col, wm_col, size_ms, slide_ms).alias("_skipped"))
-            .where((F.col("_skipped") < size_ms // slide_ms) & F.try_add("pane_end_ms", F.lit(size_ms - slide_ms)).isNotNull())
-            .groupBy(key, "pane_end_ms", (F.col("pane_end_ms") + F.col("_skipped") * slide_ms).alias("open_from_ms"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    opened = (events.select(key, pane_end.alias("pane_end_ms"), first_open_window(ts_ms_col, wm_col, size_ms, slide_ms).alias("_skipped"))
+              .where((F.col("_skipped") < size_ms // slide_ms) & F.try_add("pane_end_ms", F.lit(size_ms - slide_ms)).isNotNull())
+              .select(key, "pane_end_ms", (F.col("pane_end_ms") + F.col("_skipped") * slide_ms).alias("open_from_ms")))
+    dealt = (opened.withColumns({"period": t.floor_to("open_from_ms", period_ms), "_slice": F.pmod(F.xxhash64(key, "pane_end_ms"), F.lit(slices))})
+             .repartition(parts, "period", "_slice"))
+    return dealt.groupBy("period", "_slice", key, "pane_end_ms", "open_from_ms").agg(F.count(F.lit(1)).alias("n")).drop("_slice")
 
 
 def closed_window_counts(panes: DataFrame, key: str, size_ms: int, slide_ms: int, after_ms: int | None,

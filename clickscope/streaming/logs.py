@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions import time as t
-from clickscope.operators.watermark import order_stats, prior_max_in_blocks, with_prior_max
+from clickscope.operators.watermark import DEFAULT_ROWS_PER_BLOCK, order_stats, prior_max_in_blocks, with_prior_max
 from clickscope.sources import event_log
 from clickscope.sources.tables import stream_table
 
@@ -32,15 +32,17 @@ class LiveLog:
         """One micro-batch with all it takes to order its rows; call it before any shuffle."""
         return batch.withColumn(POSITION, F.monotonically_increasing_id()) if self.in_blocks else batch
 
-    def latest_time(self, batch: DataFrame) -> int | None:
-        return batch.agg(F.max("ts_ms")).first()[0]
+    def stats(self, batch: DataFrame) -> Row:
+        """Of the timed rows: ``n``, the latest time ``max_ts``, and the range of their order."""
+        return order_stats(batch, POSITION if self.in_blocks else self.order[0])
 
-    def with_watermark(self, batch: DataFrame, seed_max_ms: int | None, delay_ms: int) -> DataFrame:
+    def with_watermark(self, batch: DataFrame, seed_max_ms: int | None, delay_ms: int, stats: Row) -> DataFrame:
         """Timed rows with ``wm_ms``: the greatest time that arrived before, in the batch or earlier, minus the delay."""
-        if self.in_blocks:
-            stamped = prior_max_in_blocks(batch.where("ts_ms is not null"), list(self.order), POSITION, seed_max_ms=seed_max_ms)
+        if self.in_blocks:  # a block of a file may hold millions of lines, so it is cut further
+            cut = batch.withColumn("_cut", F.expr(f"{POSITION} div {DEFAULT_ROWS_PER_BLOCK}"))
+            stamped = prior_max_in_blocks(cut, [*self.order, "_cut"], POSITION, seed_max_ms=seed_max_ms, count=stats["n"])
         else:
-            stamped = with_prior_max(batch, self.order[0], seed_max_ms=seed_max_ms, stats=order_stats(batch, self.order[0]))
+            stamped = with_prior_max(batch, self.order[0], seed_max_ms=seed_max_ms, stats=stats)
         return stamped.withColumn("wm_ms", F.col("prior_max_ms") - F.lit(delay_ms))
 
 

@@ -28,12 +28,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickscope.functions import time as t
+from clickscope.operators.parts import ROWS_PER_PART, parts_for
 from clickscope.operators.watermark import closed_window_counts, open_pane_counts
 from clickscope.sources import folders
 from clickscope.streaming.logs import LiveLog
 
 # Pane counts are stored in folders of this many window lengths: few to write for a backlog, few to read for one window.
 PERIOD_WINDOWS = 12
+# Slices of a period are dealt to parts by chance; several small ones per part even that out.
+SLICES_PER_PART = 4
 
 Emit = Callable[[DataFrame, int | str], None]
 
@@ -102,17 +105,22 @@ class WindowedCounts:
         if before["batch"] >= number:
             return
         seen = before["max_ts_ms"]
-        rows = log.with_position(batch).persist()
+        rows, length = log.with_position(batch), PERIOD_WINDOWS * self.size_ms
+        if log.in_blocks:  # parsing text again costs more than keeping it; a table is read again
+            rows.persist()
         try:
-            latest = log.latest_time(rows)
+            stats = log.stats(rows)
+            latest = stats["max_ts"]
             if latest is not None:
-                stamped = log.with_watermark(rows, seen, self.delay_ms).where(self.keep)
-                counts = open_pane_counts(stamped, self.key, self.size_ms, self.slide_ms)
-                placed = counts.withColumns({"period": t.floor_to("open_from_ms", PERIOD_WINDOWS * self.size_ms), "batch": F.lit(number)})
-                (placed.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                stamped = log.with_watermark(rows, seen, self.delay_ms, stats).where(F.col(self.key).isNotNull())
+                parts, periods = parts_for(rows, stats["n"]), rows.agg(F.approx_count_distinct(t.floor_to("ts_ms", length))).first()[0]
+                slices = max(1, SLICES_PER_PART * (stats["n"] // ROWS_PER_PART) // periods)
+                counts = open_pane_counts(stamped, self.key, self.size_ms, self.slide_ms, period_ms=length, parts=parts, slices=slices)
+                (counts.withColumn("batch", F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("period", "batch").parquet(f"{self.root}/panes"))
         finally:
-            rows.unpersist()
+            if log.in_blocks:
+                rows.unpersist()
         latest = max((x for x in (seen, latest) if x is not None), default=None)
         old, new = self._watermark(seen), self._watermark(latest)
         if new is not None and (old is None or new // self.slide_ms > old // self.slide_ms):
@@ -127,6 +135,8 @@ class WindowedCounts:
 
     def run(self, log: LiveLog, checkpoint: str, end_of_input: bool = True, trigger: str | None = None) -> None:
         """Process what is available, and with ``end_of_input`` all windows; with ``trigger`` start live instead."""
-        start_each_batch(log.rows, checkpoint, lambda batch, number: self.take(log, batch, number), trigger)
+        # Rows that don't count still move the watermark, so they stay, without a key.
+        rows = log.rows.where("ts_ms is not null").select(*log.order, "ts_ms", F.when(F.expr(self.keep), F.col(self.key)).alias(self.key))
+        start_each_batch(rows, checkpoint, lambda batch, number: self.take(log, batch, number), trigger)
         if trigger is None and end_of_input:
             self.finish()

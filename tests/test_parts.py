@@ -59,6 +59,16 @@ def test_parts_follow_a_known_count(spark):
     assert parts.parts_for(rows, 100 * parts.ROWS_PER_PART) == 100
 
 
+def test_pane_counts_are_stored_as_they_are_dealt(spark, capsys):
+    """No second shuffle lies between the rows of a micro-batch and the stored counts."""
+    rows = spark.range(0, 100, 1, 4).selectExpr("cast(id % 3 as string) as k", "id * 60000 as ts_ms", "cast(null as long) as wm_ms")
+    counts = watermark.open_pane_counts(rows, "k", 3_600_000, 300_000, period_ms=3_600_000, parts=12, slices=2)
+    capsys.readouterr()
+    counts.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert counts.agg({"n": "sum"}).first()[0] == 100
+
+
 def test_the_alert_feed_is_written_in_parts(spark, scratch):
     alerts = risk.alert_feed(spark, write_log(f"{scratch}/log", 24), feed_dir=f"{scratch}/feed")
     assert alerts.count() == 24
