@@ -9,6 +9,7 @@ import pytest
 
 from clickscope.operators import parts, watermark
 from clickscope.plans import corrections, hot_items, related_items, risk, users
+from clickscope.sources import event_log
 
 ROWS = 60
 
@@ -43,8 +44,8 @@ def test_a_longer_log_is_dealt_into_more_parts(spark, scratch, capsys, query):
 
 
 @pytest.mark.parametrize("query", [
-    hot_items.sliding_item_views, hot_items.top_n_per_window, risk.threshold_alerts,
-    risk.alert_report, risk.daily_alert_counts, risk.flagged_user_days, risk.hourly_risk_alerts], ids=lambda q: q.__name__)
+    hot_items.sliding_item_views, hot_items.top_n_per_window, risk.threshold_alerts, risk.alert_report,
+    risk.daily_alert_counts, risk.flagged_user_days, risk.hourly_risk_alerts], ids=lambda q: q.__name__)
 def test_a_larger_file_is_dealt_into_more_parts(spark, scratch, capsys, monkeypatch, query):
     """Both logs are one input split; what differs is its size."""
     log = write_log(f"{scratch}/log", 1)
@@ -59,6 +60,11 @@ def test_parts_follow_a_known_count(spark):
     assert parts.parts_for(rows, 100 * parts.ROWS_PER_PART) == 100
 
 
+def test_a_line_is_split_once(spark, capsys):
+    event_log.typed_lines(spark.range(2).selectExpr("concat('u,i,c,pv,', id) as value")).explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_pane_counts_are_stored_as_they_are_dealt(spark, capsys):
     """No second shuffle lies between the rows of a micro-batch and the stored counts."""
     rows = spark.range(0, 100, 1, 4).selectExpr("cast(id % 3 as string) as k", "id * 60000 as ts_ms", "cast(null as long) as wm_ms")
