@@ -28,6 +28,12 @@ def _keys(keys: str | list[str] | tuple[str, ...]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def slides_per_window(size_ms: int, slide_ms: int) -> int:
+    if size_ms <= 0 or slide_ms <= 0 or size_ms % slide_ms:
+        raise ValueError("window size must be a positive multiple of the slide")
+    return size_ms // slide_ms
+
+
 def window_sums(spans: DataFrame, keys: str | list[str], slide_ms: int, count_col: str = "views") -> DataFrame:
     """Sums of ``n`` per key and window end: ``*keys, window_end_ms, <count_col>``.
 
@@ -45,6 +51,15 @@ def window_sums(spans: DataFrame, keys: str | list[str], slide_ms: int, count_co
             .select(*keys, F.explode(ends).alias("window_end_ms"), count_col))
 
 
+def sums_of_slides(slides: DataFrame, keys: str | list[str], size_ms: int, slide_ms: int, parts: int,
+                   count_col: str = "views") -> DataFrame:
+    """Counts per key and window of ``size_ms``, from ``*keys, window_end_ms, <count_col>`` of windows as long as the slide."""
+    keys = _keys(keys)
+    spans = slides.select(*keys, F.col("window_end_ms").alias("first_ms"), F.col(count_col).alias("n"),
+                          F.try_add("window_end_ms", F.lit(size_ms - slide_ms)).alias("last_ms"))
+    return window_sums(spans.where("last_ms is not null").repartition(parts, *keys), keys, slide_ms, count_col)
+
+
 def sliding_counts(events: DataFrame, keys: str | list[str] = "item_id",
                    ts_ms_col: str = "ts_ms", size_ms: int = DEFAULT_SIZE_MS,
                    slide_ms: int = DEFAULT_SLIDE_MS, count_col: str = "views",
@@ -58,10 +73,7 @@ def sliding_counts(events: DataFrame, keys: str | list[str] = "item_id",
     within a slide, as items do: rows are then dealt to tasks before they are counted,
     as counts per input split would fill memory and save little.
     """
-    keys = _keys(keys)
-    if size_ms <= 0 or slide_ms <= 0 or size_ms % slide_ms:
-        raise ValueError("window size must be a positive multiple of the slide")
-    n_windows = size_ms // slide_ms
+    keys, n_windows = _keys(keys), slides_per_window(size_ms, slide_ms)
     if n_windows == 1 or pre_aggregate_panes:
         parts = parts_for(events)
         rows = events.select(*keys, t.next_boundary(ts_ms_col, slide_ms).alias("window_end_ms"))
@@ -69,9 +81,7 @@ def sliding_counts(events: DataFrame, keys: str | list[str] = "item_id",
             rows = rows.repartition(parts, *keys, "window_end_ms")
         counts = rows.groupBy(*keys, "window_end_ms").agg(F.count(F.lit(1)).alias(count_col))
         if n_windows > 1:
-            spans = counts.select(*keys, F.col("window_end_ms").alias("first_ms"), F.col(count_col).alias("n"),
-                                  F.try_add("window_end_ms", F.lit(size_ms - slide_ms)).alias("last_ms"))
-            counts = window_sums(spans.where("last_ms is not null").repartition(parts, *keys), keys, slide_ms, count_col)
+            counts = sums_of_slides(counts, keys, size_ms, slide_ms, parts, count_col)
     else:
         fanned = events.select(
             *keys, F.explode(t.sliding_window_ends(ts_ms_col, size_ms, slide_ms)).alias("window_end_ms"))

@@ -7,14 +7,16 @@ text and appends it to the trending feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions import text
 from clickscope.operators import events as ev
+from clickscope.operators.parts import parts_for
 from clickscope.operators.ranking import top_n
-from clickscope.operators.windows import DEFAULT_SIZE_MS, DEFAULT_SLIDE_MS, sliding_counts
+from clickscope.operators.windows import DEFAULT_SIZE_MS, DEFAULT_SLIDE_MS, sliding_counts, slides_per_window, sums_of_slides
 from clickscope.plans.common import feed_location, materialize, run_dir
+from clickscope.session import new_run_dir
 from clickscope.sources import event_log, sinks, tables
 
 RANKED_COLUMNS = ["window_end_ms", "rnk", "item_id", "views"]
@@ -26,16 +28,31 @@ def rank_windows(views: DataFrame, key: str = "item_id", size_ms: int = DEFAULT_
     """Top ``n`` keys by views per window end (and per ``partition_cols``).
 
     When ``n`` keys have at least ``least`` views within one slide, no key with fewer in the
-    whole window is among its top ``n``. Most keys fall short of that and are never sorted.
+    whole window is among its top ``n``. A key with as many has an even share of them or more
+    in one of the window's slides. Most keys never do, so their windows are not summed.
+    Counts per slide are written once, as all of these steps read them.
     """
-    keys, window = [*partition_cols, key], [*partition_cols, "window_end_ms"]
-    slides = top_n(sliding_counts(views, keys, size_ms=slide_ms, slide_ms=slide_ms, many_keys=many_keys), window, "views", key, n)
-    ends = F.sequence(F.col("window_end_ms"), F.try_add("window_end_ms", F.lit(size_ms - slide_ms)), F.lit(slide_ms))
-    least = (slides.where(F.col("rnk") == n).select(*partition_cols, F.explode(ends).alias("window_end_ms"), "views")
-             .groupBy(*window).agg(F.max("views").alias("least")))
-    counts = sliding_counts(views, keys, size_ms=size_ms, slide_ms=slide_ms, many_keys=many_keys)
-    able = counts.join(F.broadcast(least), window, "left").where("least is null or views >= least")
-    return top_n(able, window, "views", key, n).select(*partition_cols, "window_end_ms", "rnk", key, "views")
+    spark, keys, window = views.sparkSession, [*partition_cols, key], [*partition_cols, "window_end_ms"]
+    per_window, folder = slides_per_window(size_ms, slide_ms), new_run_dir(spark, "ranked_windows")
+    counted = sliding_counts(views, keys, size_ms=slide_ms, slide_ms=slide_ms, many_keys=many_keys)
+    slides = materialize(spark, counted.drop("window_start_ms"), f"{folder}/slides")
+
+    as_many = F.sum("keys").over(Window.partitionBy(*window).orderBy(F.desc("views")))
+    nth = (slides.groupBy(*window, "views").agg(F.count(F.lit(1)).alias("keys")).withColumn("as_many", as_many)
+           .groupBy(*window).agg(F.max(F.when(F.col("as_many") >= n, F.col("views"))).alias("least")))
+    end, others, step = F.col("window_end_ms"), F.lit(size_ms - slide_ms), F.lit(slide_ms)
+    least = (nth.select(*partition_cols, F.explode(F.sequence(end, F.try_add(end, others), step)).alias("window_end_ms"), "least")
+             .groupBy(*window).agg(F.coalesce(F.max("least"), F.lit(0)).alias("least")))
+    least_around = (least.select(*partition_cols, F.explode(F.sequence(F.try_subtract(end, others), end, step)).alias("window_end_ms"), "least")
+                    .groupBy(*window).agg(F.min("least").alias("least")))
+
+    # Written, so that Spark knows their size when it plans the join: they are few on a busy log, all on a sparse one.
+    able = materialize(spark, slides.join(F.broadcast(least_around), window, "left").where(f"least is null or views * {per_window} >= least")
+                       .select(*(F.col(c).alias(f"able_{c}") for c in keys)).distinct(), f"{folder}/able")
+    same_key = [F.col(c).eqNullSafe(F.col(f"able_{c}")) for c in keys]
+    counts = sums_of_slides(slides.join(able, same_key, "left_semi"), keys, size_ms, slide_ms, parts_for(views))
+    ranking = counts.join(F.broadcast(least), window, "left").where("least is null or views >= least")
+    return top_n(ranking, window, "views", key, n).select(*partition_cols, "window_end_ms", "rnk", key, "views")
 
 
 def hot_items(spark: SparkSession, data_dir: str, size_ms: int = DEFAULT_SIZE_MS,

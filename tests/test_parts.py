@@ -104,3 +104,20 @@ def test_only_items_that_can_rank_are_sorted(spark, scratch):
     assert [ranked[300_000, k] for k in range(1, 6)] == [(f"i{i}", 2) for i in range(5)]
     assert [ranked[3_300_000, k] for k in range(1, 6)] == [("k", 3), *((f"i{i}", 2) for i in range(4))]
     assert ranked[3_900_000, 1] == ("k", 3) and (3_900_000, 2) not in ranked
+
+
+def test_the_ranking_counts_a_log_once(spark, scratch, capsys):
+    views = hot_items.top_n_per_window(spark, write_log(f"{scratch}/log", 2))
+    capsys.readouterr()
+    views.explain()
+    assert len(re.findall(r"FileScan .*ts_sec", capsys.readouterr().out)) <= 1
+
+
+def test_items_with_an_even_share_in_each_slide_rank(spark):
+    """One view in each of an hour's twelve slides ties with twelve in one slide; one in eleven slides does not."""
+    busy = [(f"i{i}", k) for i in range(5) for k in range(12)]
+    even = [("a", 300_000 * k) for k in range(12)] + [("b", 300_000 * k) for k in range(11)]
+    views = spark.createDataFrame(busy + even, "item_id string, ts_ms long")
+    ranked = {(r.window_end_ms, r.rnk): (r.item_id, r.views) for r in hot_items.rank_windows(views).collect()}
+    assert [ranked[3_600_000, k] for k in range(1, 6)] == [(item, 12) for item in ("a", "i0", "i1", "i2", "i3")]
+    assert [ranked[3_900_000, k] for k in range(1, 3)] == [("a", 11), ("b", 10)]
