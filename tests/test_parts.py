@@ -60,6 +60,13 @@ def test_parts_follow_a_known_count(spark):
     assert parts.parts_for(rows, 100 * parts.ROWS_PER_PART) == 100
 
 
+@pytest.mark.parametrize("query", [hot_items.top_n_per_window], ids=lambda q: q.__name__)
+def test_parts_grow_before_tasks_must_sort_their_input(spark, scratch, capsys, monkeypatch, query):
+    """Spark keeps a task's whole input in memory when it deals it to more than 200 parts."""
+    monkeypatch.setattr(parts, "BYTES_PER_PART", 4)
+    assert most_parts(query(spark, write_log(f"{scratch}/log", 1)), capsys) == 200
+
+
 def test_a_line_is_split_once(spark, capsys):
     event_log.typed_lines(spark.range(2).selectExpr("concat('u,i,c,pv,', id) as value")).explain()
     assert capsys.readouterr().out.count("split(") == 1
