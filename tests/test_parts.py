@@ -10,6 +10,8 @@ import pytest
 from clickscope.operators import parts, watermark
 from clickscope.plans import corrections, hot_items, related_items, risk, users
 from clickscope.sources import event_log
+from clickscope.streaming import jobs
+from clickscope.streaming import windows as stream_windows
 
 ROWS = 60
 
@@ -67,6 +69,15 @@ def test_parts_grow_before_tasks_must_sort_their_input(spark, scratch, capsys, m
     assert most_parts(query(spark, write_log(f"{scratch}/log", 1)), capsys) == 200
 
 
+@pytest.mark.parametrize("query", [jobs.stream_daily_user_activity], ids=lambda q: q.__name__)
+def test_parts_of_a_large_micro_batch_grow_too(spark, scratch, monkeypatch, query):
+    made = []
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 1)
+    monkeypatch.setattr(stream_windows, "parts_for", lambda *rows: made.append(parts.parts_for(*rows)) or made[-1])
+    assert query(spark, write_log(f"{scratch}/log", 5)).where("event_count = 30").count() == 5
+    assert made == [200]
+
+
 def test_a_line_is_split_once(spark, capsys):
     event_log.typed_lines(spark.range(2).selectExpr("concat('u,i,c,pv,', id) as value")).explain()
     assert capsys.readouterr().out.count("split(") == 1
