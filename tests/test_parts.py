@@ -69,7 +69,7 @@ def test_parts_grow_before_tasks_must_sort_their_input(spark, scratch, capsys, m
     assert most_parts(query(spark, write_log(f"{scratch}/log", 1)), capsys) == 200
 
 
-@pytest.mark.parametrize("query", [jobs.stream_daily_user_activity], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [jobs.stream_daily_user_activity, jobs.stream_risk_and_daily_report], ids=lambda q: q.__name__)
 def test_parts_of_a_large_micro_batch_grow_too(spark, scratch, monkeypatch, query):
     made = []
     monkeypatch.setattr(parts, "ROWS_PER_PART", 1)
