@@ -62,7 +62,9 @@ def test_parts_follow_a_known_count(spark):
     assert parts.parts_for(rows, 100 * parts.ROWS_PER_PART) == 100
 
 
-@pytest.mark.parametrize("query", [hot_items.top_n_per_window, risk.threshold_alerts, risk.alert_report, risk.daily_alert_counts, risk.flagged_user_days, risk.hourly_risk_alerts], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [
+    hot_items.top_n_per_window, risk.threshold_alerts, risk.alert_report, risk.daily_alert_counts,
+    risk.flagged_user_days, risk.hourly_risk_alerts], ids=lambda q: q.__name__)
 def test_parts_grow_before_tasks_must_sort_their_input(spark, scratch, capsys, monkeypatch, query):
     """Spark keeps a task's whole input in memory when it deals it to more than 200 parts."""
     monkeypatch.setattr(parts, "BYTES_PER_PART", 4)
